@@ -1,0 +1,75 @@
+"""Reference SQL (DuckDB dialect) stating what the deterministic queries return.
+
+Each constant is one self-contained query over views named after the input
+tables. The test suite runs them in DuckDB and compares the results with the
+Spark jobs of the same name. Shared steps are spelled out once as CTE text.
+"""
+
+# Lowercased tags without null elements, per posts row; kept posts have a tag
+# and no blocked tag.
+_KEPT = """
+p AS (
+  SELECT *, list_transform(list_filter(hashTags, lambda x: x IS NOT NULL), lambda x: lower(x)) AS tags
+  FROM posts
+),
+blk AS (SELECT coalesce(list(DISTINCT hashtag), []::VARCHAR[]) AS l FROM blocked_tags WHERE hashtag IS NOT NULL),
+kept AS (
+  SELECT p.* FROM p, blk WHERE len(p.tags) > 0 AND NOT list_has_any(p.tags, blk.l)
+),
+occ AS (SELECT unnest(tags) AS hashtag, * EXCLUDE (tags) FROM kept),
+counts AS (SELECT hashtag, count(*) AS n FROM occ GROUP BY hashtag),
+ranked AS (SELECT hashtag, n, rank() OVER (ORDER BY n DESC) AS rank FROM counts),
+top AS (SELECT hashtag, n, rank FROM ranked WHERE rank <= 40),
+toplist AS (SELECT list(hashtag) AS l FROM top),
+selected AS (SELECT kept.* FROM kept, toplist WHERE list_has_any(kept.tags, toplist.l))
+"""
+
+# Place resolution: first two comma parts stripped of white space.
+_LOCATED = """
+sl AS (SELECT DISTINCT name, code, name || ' (' || code || ')' AS label FROM state_codes
+       WHERE name IS NOT NULL AND code IS NOT NULL),
+parts AS (
+  SELECT *,
+    regexp_replace(string_split(full_name, ',')[1], '^\\s+|\\s+$', '', 'g') AS p0,
+    regexp_replace(string_split(full_name, ',')[2], '^\\s+|\\s+$', '', 'g') AS p1
+  FROM {src}
+),
+{name} AS (
+  SELECT parts.* EXCLUDE (p0, p1),
+    CASE WHEN full_name IS NULL OR strpos(full_name, ',') = 0 THEN 'Not enough information'
+         WHEN length(p1) = 2 THEN coalesce((SELECT min(label) FROM sl WHERE sl.code = p1), 'Non-USA')
+         ELSE coalesce((SELECT min(label) FROM sl WHERE sl.name = p0), 'Non-USA') END AS loc
+  FROM parts
+)
+"""
+
+
+def _located(src: str, name: str) -> str:
+    return _LOCATED.replace("{src}", src).replace("{name}", name)
+
+
+_MENTIONS = _KEPT + "," + _located("selected", "selloc") + """,
+mentions AS (
+  SELECT post_id, hashtag, loc AS location, replace(coalesce(message, ''), chr(10), ' ') AS message
+  FROM (SELECT unnest(tags) AS hashtag, * EXCLUDE (tags) FROM selloc)
+  WHERE hashtag IN (SELECT hashtag FROM top)
+)
+"""
+
+HASHTAG_COUNTS = "WITH " + _KEPT + "SELECT hashtag, n, rank FROM ranked"
+
+TOP_HASHTAGS = "WITH " + _KEPT + "SELECT hashtag, n, rank FROM top"
+
+TRENDING_CORPUS = "WITH " + _KEPT + "SELECT hashtag, n FROM top"
+
+SELECTED_POSTS = "WITH " + _KEPT + "SELECT * EXCLUDE (tags) FROM selected"
+
+POST_LOCATIONS = "WITH " + _located("posts", "located") + "SELECT post_id, full_name, loc AS location FROM located"
+
+TAG_MENTIONS = "WITH " + _MENTIONS + "SELECT post_id, hashtag, location, message FROM mentions"
+
+REGIONAL_DOCUMENTS = "WITH " + _MENTIONS + """
+SELECT hashtag, location, count(*) AS n_messages,
+       string_agg(message || chr(10), '' ORDER BY post_id, message) AS document
+FROM mentions GROUP BY hashtag, location
+"""
