@@ -84,11 +84,17 @@ def _small(df: DataFrame, limit: int = 1_000_000) -> bool:
 
 
 def blocklist_hit_counts(posts: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Posts and tag occurrences each blocklist entry matches, zero for unused entries."""
+    """Posts and tag occurrences each blocklist entry matches, zero for unused entries.
+
+    Each row's distinct tags are exploded together with that tag's number of
+    occurrences in the row, matched to the blocklist by an equi-join, and summed
+    per entry; no row identity is needed.
+    """
     entries = blocklist_tags(blocked)
-    occ = (with_tags(posts).select(F.monotonically_increasing_id().alias("__row"), F.explode("tags").alias("hashtag"))
-           .join(F.broadcast(entries) if _small(entries) else entries, "hashtag", "left_semi"))
-    per_row = occ.groupBy("hashtag", "__row").agg(F.count(F.lit(1)).alias("k"))
+    per_row = (with_tags(posts)
+               .select("tags", F.explode(F.array_distinct("tags")).alias("hashtag"))
+               .select("hashtag", F.size(F.filter("tags", lambda x: x == F.col("hashtag"))).alias("k"))
+               .join(F.broadcast(entries) if _small(entries) else entries, "hashtag", "left_semi"))
     hits = per_row.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("k").alias("n_occurrences"))
     return (entries.join(hits, "hashtag", "left")
             .select("hashtag", F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts"),
