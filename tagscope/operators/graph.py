@@ -32,7 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         hop = nxt.alias("a").join(nxt.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         hop = hop.checkpoint() if (i + 1) % checkpoint_every == 0 else hop.cache()
-        changed = hop.join(labels, "node").where(hop.label != labels.label).limit(1).count()
+        old = labels.select("node", F.col("label").alias("__old"))
+        changed = hop.join(old, "node").where(F.col("label") != F.col("__old")).limit(1).count()
         labels = hop
         if changed == 0:
             break

@@ -11,8 +11,9 @@ from ..sources.storage import is_complete, snapshot_versions
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files landing anywhere under ``folder`` (file names matching ``pattern``) as a stream."""
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
