@@ -17,3 +17,14 @@ def evaluate_once(df: DataFrame, **exprs: Column) -> DataFrame:
     """
     packed = F.array(F.struct(*[e.alias(name) for name, e in exprs.items()]))
     return df.select("*", F.inline(packed))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small derived tables (such as counts per tag) that a plan reads more
+    than once, so the large input behind them is scanned a single time.
+    """
+    from ..session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

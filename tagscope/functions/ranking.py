@@ -29,11 +29,13 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, out: str = "rank") -> Dat
 
     The cutoff comes from a per-partition top-k merged on one task (bounded by k
     rows per partition), then every row at or above it is kept, ties included.
+    The survivors, k rows plus ties at the cutoff, are ranked by one window, so
+    the input is computed once.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     kept = df.where(F.col(value) >= kth_largest(df, value, k))
-    return rank_desc(kept, value, out)
+    return kept.withColumn(out, F.rank().over(Window.orderBy(F.desc(value))).cast("long"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], value: str, k: int, out: str = "rank") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import evaluate_once, materialize
 from ..functions.ranking import rank_desc, top_k_with_ties
 from ..functions.sets import flag_rows_with_any
 from ..functions.tags import tag_list
@@ -17,8 +18,8 @@ from ..sources.lookups import blocklist_tags
 
 
 def with_tags(posts: DataFrame, out: str = "tags") -> DataFrame:
-    """Add the normalized tag list of each post."""
-    return posts.withColumn(out, tag_list("hashTags"))
+    """Add the normalized tag list of each post, computed once per row."""
+    return evaluate_once(posts, **{out: tag_list("hashTags")})
 
 
 def tagged_posts(posts: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def count_tags(kept: DataFrame) -> DataFrame:
 
 def hashtag_counts(posts: DataFrame, blocked: DataFrame) -> DataFrame:
     """Every tag of kept posts with its count and competition rank."""
-    counts = count_tags(kept_posts(posts, blocked))
+    counts = materialize(count_tags(kept_posts(posts, blocked)))
     return rank_desc(counts, "n").select("hashtag", "n", "rank")
 
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import evaluate_once
 from ..functions.sets import bounded_values, broadcast_if_small
 from ..functions.text import tokens
 from ..sources.lookups import lexicon_rows
@@ -63,12 +64,13 @@ def token_sums(df: DataFrame, keys: list[str], text: str, lex: PreparedLexicon)
     enough to inline), then matched to the pivoted lexicon by a broadcast hash
     join; rows without any match are kept through an outer explode.
     """
-    toks = tokens(text)
+    with_toks = evaluate_once(df.select(*keys, text), __toks=tokens(text))
+    toks = F.col("__toks")
     matched = F.filter(toks, lambda t: t.isin(lex.terms)) if lex.terms is not None else toks
     if lex.terms == []:
         matched = F.array().cast("array<string>")
-    exploded = df.select(*keys, F.size(toks).alias("__nt"),
-                         F.posexplode_outer(matched).alias("__pos", "term"))
+    exploded = with_toks.select(*keys, F.size(toks).alias("__nt"),
+                                F.posexplode_outer(matched).alias("__pos", "term"))
     joined = exploded.join(broadcast_if_small(lex.by_term), "term", "left")
     first = F.col("__pos").isNull() | (F.col("__pos") == 0)
     e_cols = [f"e{i}" for i in range(len(lex.labels))]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import materialize
 from ..functions.ranking import top_k_with_ties
 from ..functions.text import code_points
 from ..operators import posts as P
@@ -34,8 +35,8 @@ def approx_top_hashtags(spark: SparkSession, root: str, k: int = 40) -> DataFram
     names = sorted({r["item"] for r in cand})
     if not names:
         return spark.createDataFrame([], "hashtag string, n_est bigint")
-    counts = (occ.where(F.col("hashtag").isin(names))
-              .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(occ.where(F.col("hashtag").isin(names))
+                         .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
     return top_k_with_ties(counts, "n", k).select("hashtag", F.col("n").alias("n_est"))
 
 

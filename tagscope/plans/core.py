@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import materialize
 from ..operators import posts as P
 from ..operators.documents import group_documents as build_documents
 from ..operators.documents import mentions
@@ -57,7 +58,7 @@ def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 def top_hashtags(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """The k most mentioned tags, every tag tied with the k-th included."""
     t = Tables(spark, root)
-    return P.top_tags(P.count_tags(P.kept_posts(t.posts, t.blocked_tags)), k)
+    return P.top_tags(materialize(P.count_tags(P.kept_posts(t.posts, t.blocked_tags))), k)
 
 
 def selected_posts(spark: SparkSession, root: str) -> DataFrame:

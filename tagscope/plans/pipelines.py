@@ -30,11 +30,13 @@ def trending_corpus(spark: SparkSession, posts: DataFrame, blocked: DataFrame, o
                     k: int = 40) -> tuple[DataFrame, DataFrame]:
     """Write and return (top tags, selected posts).
 
-    The count pass reads only the tag column; the selection pass reads whole posts
-    and matches them against the written top-tag table, so the posts are scanned
-    twice but never shuffled.
+    The count pass reads only the tag column and writes the counts per tag; the top
+    tags are cut from that small table. The selection pass reads whole posts and
+    matches them against the written top-tag table, so the posts are scanned twice
+    but never shuffled.
     """
-    top = staged(spark, f"{out_dir}/top_tags", lambda: top_tags(count_tags(kept_posts(posts, blocked)), k))
+    counts = staged(spark, f"{out_dir}/tag_counts", lambda: count_tags(kept_posts(posts, blocked)))
+    top = staged(spark, f"{out_dir}/top_tags", lambda: top_tags(counts, k))
     selected = staged(spark, f"{out_dir}/selected_posts",
                       lambda: select_posts(kept_posts(posts, blocked), top).select(*posts.columns))
     return top, selected

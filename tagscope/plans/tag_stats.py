@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ranking import rank_desc, top_k_per_group
+from ..functions.columns import materialize
+from ..functions.ranking import top_k_per_group, top_k_with_ties
 from ..functions.sets import bounded_values
 from ..functions.tags import tags_in
 from ..functions.text import code_points, handles, tokens
@@ -151,9 +152,8 @@ def tag_author_reach(spark: SparkSession, root: str) -> DataFrame:
 def top_mentioned_handles(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Handles most often mentioned with '@' in messages, top k with ties."""
     t = Tables(spark, root)
-    counts = (t.posts.select(F.explode(handles("message")).alias("handle"))
-              .groupBy("handle").agg(F.count(F.lit(1)).alias("n")))
-    from ..functions.ranking import top_k_with_ties
+    counts = materialize(t.posts.select(F.explode(handles("message")).alias("handle"))
+                         .groupBy("handle").agg(F.count(F.lit(1)).alias("n")))
     return top_k_with_ties(counts, "n", k).select("handle", "n", "rank")
 
 
