@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sets import broadcast_if_small
+from ..functions.sets import BROADCAST_ROWS
 from ..sources.lookups import state_labels
 
 NOT_ENOUGH = "Not enough information"
@@ -40,10 +40,15 @@ def resolve_location(df: DataFrame, states: DataFrame, place: str = "full_name",
     when its size is proven small, so the posts side is never shuffled.
     """
     labels = state_labels(states)
-    by_code = broadcast_if_small(labels.dropDuplicates(["code"])
-                                 .select(F.col("code").alias("__code"), F.col("label").alias("__code_label")))
-    by_name = broadcast_if_small(labels.dropDuplicates(["name"])
-                                 .select(F.col("name").alias("__name"), F.col("label").alias("__name_label")))
+    small = labels.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    by_code = side(labels.dropDuplicates(["code"])
+                   .select(F.col("code").alias("__code"), F.col("label").alias("__code_label")))
+    by_name = side(labels.dropDuplicates(["name"])
+                   .select(F.col("name").alias("__name"), F.col("label").alias("__name_label")))
     pl = F.col(place)
     staged = df.withColumn("__p0", _part(pl, 0)).withColumn("__p1", _part(pl, 1))
     joined = (staged

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import evaluate_once
-from ..functions.sets import bounded_values, broadcast_if_small
+from ..functions.sets import INLINE_LIMIT, bounded_values, broadcast_if_small
 from ..functions.text import tokens
 from ..sources.lookups import lexicon_rows
 
@@ -36,8 +36,17 @@ class PreparedLexicon:
     obscenity_terms: list[str] | None
 
 
-def prepare_lexicon(lexicon: DataFrame) -> PreparedLexicon:
+def prepare_lexicon(lexicon: DataFrame, limit: int = INLINE_LIMIT) -> PreparedLexicon:
+    """Pivot the lexicon to one row per term.
+
+    A lexicon of at most ``limit`` rows is read to the driver once and pivoted
+    there into a small local table, which joins as a broadcast; a larger one is
+    pivoted by a distributed aggregation and joined as adaptive execution decides.
+    """
     lex = lexicon_rows(lexicon)
+    rows = lex.select("kind", "term", "label", "weight").limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return _pivot_locally(lexicon.sparkSession, rows)
     label_rows = lex.where((F.col("kind") == "emotion") & F.col("label").isNotNull())
     labels = bounded_values(label_rows, "label") or []
     aggs = [
@@ -47,13 +56,36 @@ def prepare_lexicon(lexicon: DataFrame) -> PreparedLexicon:
     for i, lab in enumerate(labels):
         aggs.append(F.sum(F.when((F.col("kind") == "emotion") & (F.col("label") == lab), F.col("weight")))
                     .alias(f"e{i}"))
-    by_term = lex.groupBy("term").agg(*aggs)
     return PreparedLexicon(
-        by_term=by_term,
+        by_term=lex.groupBy("term").agg(*aggs),
+        labels=labels,
+        terms=None,
+        sentiment_terms=None,
+        obscenity_terms=None,
+    )
+
+
+def _pivot_locally(spark, rows) -> PreparedLexicon:
+    labels = sorted({r["label"] for r in rows if r["kind"] == "emotion" and r["label"] is not None})
+    pos = {lab: i for i, lab in enumerate(labels)}
+    table: dict[str, list] = {}
+    for r in rows:
+        if r["weight"] is None:
+            continue
+        entry = table.setdefault(r["term"], [None] * (2 + len(labels)))
+        slot = {"sentiment": 0, "obscenity": 1}.get(r["kind"])
+        if slot is None and r["kind"] == "emotion" and r["label"] is not None:
+            slot = 2 + pos[r["label"]]
+        if slot is not None:
+            entry[slot] = (entry[slot] or 0) + int(r["weight"])
+    schema = "term string, s_w bigint, o_w bigint" + "".join(f", e{i} bigint" for i in range(len(labels)))
+    by_term = spark.createDataFrame([(t, *v) for t, v in sorted(table.items())], schema)
+    return PreparedLexicon(
+        by_term=F.broadcast(by_term),
         labels=labels,
-        terms=bounded_values(lex, "term"),
-        sentiment_terms=bounded_values(lex.where(F.col("kind") == "sentiment"), "term"),
-        obscenity_terms=bounded_values(lex.where(F.col("kind") == "obscenity"), "term"),
+        terms=sorted(table),
+        sentiment_terms=sorted(t for t, v in table.items() if v[0] is not None),
+        obscenity_terms=sorted(t for t, v in table.items() if v[1] is not None),
     )
 
 
@@ -71,7 +103,7 @@ def token_sums(df: DataFrame, keys: list[str], text: str, lex: PreparedLexicon)
         matched = F.array().cast("array<string>")
     exploded = with_toks.select(*keys, F.size(toks).alias("__nt"),
                                 F.posexplode_outer(matched).alias("__pos", "term"))
-    joined = exploded.join(broadcast_if_small(lex.by_term), "term", "left")
+    joined = exploded.join(lex.by_term, "term", "left")
     first = F.col("__pos").isNull() | (F.col("__pos") == 0)
     e_cols = [f"e{i}" for i in range(len(lex.labels))]
     aggs = [
