@@ -40,21 +40,22 @@ def held_out(post_id: str = "post_id"):
     return F.pmod(F.col(post_id), F.lit(5)) == 0
 
 
-def sentiment_pipeline(n_features: int = 40) -> Pipeline:
-    """Word presence features, the ``n_features`` words most tied to the label by a
-    chi-square test, and class-weighted multinomial logistic regression.
+def sentiment_pipeline(p_value: float = 0.001) -> Pipeline:
+    """Word presence features, the words tied to the label by a chi-square test at
+    ``p_value``, and class-weighted multinomial logistic regression.
 
     Messages mix a few sentiment-bearing words with a large random vocabulary;
-    selecting words by their association with the label keeps the model from
-    fitting that noise when labelled posts are few.
+    keeping only words whose association with the label is significant stops the
+    model from fitting that noise, and the number kept adapts to how many posts
+    are labelled.
     """
     lower = SQLTransformer(statement="SELECT *, lower(text) AS text_lc FROM __THIS__")
     tok = RegexTokenizer(inputCol="text_lc", outputCol="words", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False)
     counts = CountVectorizer(inputCol="words", outputCol="counts", minDF=2.0, binary=True)
     idx = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep")
     select = (UnivariateFeatureSelector(featuresCol="counts", outputCol="features", labelCol="y",
-                                        selectionMode="numTopFeatures")
-              .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(n_features))
+                                        selectionMode="fpr")
+              .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(p_value))
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", family="multinomial",
                             regParam=0.01, maxIter=100)
     return Pipeline(stages=[lower, tok, counts, idx, select, lr])

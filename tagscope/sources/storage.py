@@ -7,8 +7,10 @@ as numbered versions so that a new version never overwrites the one being read.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +58,24 @@ def input_signature(spark: SparkSession, paths: list[str]) -> list:
     return sig
 
 
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of this library's source, so stages written by other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
 def fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
-    """Short hash naming the stage folder of one set of inputs and parameters."""
-    payload = json.dumps({"inputs": input_signature(spark, paths), "params": params or {}},
-                         sort_keys=True, default=str)
+    """Short hash naming the stage folder of one set of inputs, parameters and code version."""
+    payload = json.dumps({"inputs": input_signature(spark, paths), "params": params or {},
+                          "code": code_version()}, sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 
