@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic queries return.
+"""Expected results as SQL (DuckDB dialect) for the deterministic queries.
 
 Each constant is one self-contained query over views named after the input
 tables. The test suite runs them in DuckDB and compares the results with the
