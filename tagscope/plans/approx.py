@@ -48,8 +48,8 @@ def approx_tag_author_reach(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     occ = P.tag_occurrences(P.kept_posts(t.posts, t.blocked_tags), "name")
-    est = occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"),
-                                     F.approx_count_distinct("name", DISTINCT_RSD).alias("est"))
+    est = materialize(occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.approx_count_distinct("name", DISTINCT_RSD).alias("est")))
     small = est.where(F.col("est") <= EXACT_BELOW).select("hashtag")
     exact = (occ.where(F.col("name").isNotNull())
              .join(broadcast_if_small(small), "hashtag", "left_semi")

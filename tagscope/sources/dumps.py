@@ -94,13 +94,13 @@ def dump_line_audit(post_lines: DataFrame) -> DataFrame:
     """Per dump file: lines, blank, valid, rejected, and lines already seen in an earlier file.
 
     A line is seen before when its exact text occurs in a file that sorts earlier.
-    The first file of every text comes from one aggregation by text (partially
-    merged per task), then joins back on the text; a very common text is a
-    skewed join key that adaptive execution splits.
+    The first file of every text comes from one aggregation by raw text (partially
+    merged per task, no parsing needed), then joins back on the text; a very
+    common text is a skewed join key that adaptive execution splits.
     """
     c = classify_lines(post_lines).select("dump_file", "line", "status")
-    first_file = (c.where(F.col("status") != "blank").groupBy("line")
-                  .agg(F.min("dump_file").alias("__first")))
+    first_file = (post_lines.where(F.col("line").isNotNull() & ~F.col("line").rlike(BLANK))
+                  .groupBy("line").agg(F.min("dump_file").alias("__first")))
     joined = c.join(first_file, "line", "left")
     return (joined.groupBy("dump_file").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -83,3 +83,31 @@ def test_score_lines(spark):
     assert (b.hashtag, b.sentiment_score, b.obscenity_pure, b.emotion) == ("café", 1.5, 2.0, {})
     assert rows[3].location == "Texas (TX)" and rows[3].emotion == {}
     assert sorted(r.line_no for r in scores.rejected_score_lines(df).collect()) == [4, 5, 6]
+
+
+def test_dump_line_audit_against_brute_force(spark, data_dir):
+    import re
+    from collections import defaultdict
+
+    from tagscope.sources.tables import read_table
+    lines = read_table(spark, f"{data_dir}/odd", "post_lines")
+    status = {(r.dump_file, r.line_no): r.status
+              for r in dumps.classify_lines(lines).select("dump_file", "line_no", "status").collect()}
+    raw = [(r.dump_file, r.line_no, r.line) for r in lines.collect()]
+    files_of = defaultdict(set)
+    for f, _, line in raw:
+        files_of[line].add(f)
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for f, n, line in raw:
+        e = expected[f]
+        e[0] += 1
+        s = status[(f, n)]
+        blank = line is None or re.fullmatch(r"\s*", line) is not None
+        assert (s == "blank") == blank
+        e[1] += s == "blank"
+        e[2] += s == "valid"
+        e[3] += s in ("not_json", "bad_type")
+        e[4] += (not blank) and min(files_of[line]) < f
+    got = {r.dump_file: [r.n_lines, r.n_blank, r.n_valid, r.n_rejected, r.n_seen_before]
+           for r in dumps.dump_line_audit(lines).collect()}
+    assert got == dict(expected)
