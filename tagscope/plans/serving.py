@@ -137,21 +137,24 @@ def refresh_report_with_dumps(spark: SparkSession, root: str) -> DataFrame:
 def ingest_new_dumps(spark: SparkSession, post_lines: DataFrame, folder: str) -> DataFrame:
     """Ingest the dump files not ingested before and return all ingested posts.
 
-    Each batch of new files is written as its own numbered folder of posts and
-    rejects; the file names already present there are skipped.
+    Each batch of new files writes its posts, its rejects and a manifest of the
+    file names it covered; a batch counts only once its manifest is complete,
+    and files listed in any manifest are skipped on later runs.
     """
-    batches = sorted(n for n in list_children(spark, f"{folder}/posts") if n.startswith("batch="))
-    done = [f"{folder}/posts/{b}" for b in batches if is_complete(spark, f"{folder}/posts/{b}")]
+    batches = sorted(n for n in list_children(spark, f"{folder}/manifest") if n.startswith("batch="))
+    done = [b for b in batches if is_complete(spark, f"{folder}/manifest/{b}")]
     fresh = post_lines
     if done:
-        seen = spark.read.parquet(*done).select("dump_file").distinct()
+        seen = spark.read.parquet(*[f"{folder}/manifest/{b}" for b in done])
         fresh = post_lines.join(seen, "dump_file", "left_anti")
     posts, rejects = D.split_dump(fresh)
-    if fresh.limit(1).count() > 0:
-        n = len(batches) + 1
-        staged(spark, f"{folder}/rejects/batch={n:06d}", lambda: rejects)
-        staged(spark, f"{folder}/posts/batch={n:06d}", lambda: posts)
-        done.append(f"{folder}/posts/batch={n:06d}")
+    files = fresh.select("dump_file").distinct()
+    if files.limit(1).count() > 0:
+        name = f"batch={len(batches) + 1:06d}"
+        staged(spark, f"{folder}/rejects/{name}", lambda: rejects)
+        staged(spark, f"{folder}/posts/{name}", lambda: posts)
+        staged(spark, f"{folder}/manifest/{name}", lambda: files)
+        done.append(name)
     if not done:
         return posts
-    return spark.read.schema(posts.schema).parquet(*done)
+    return spark.read.schema(posts.schema).parquet(*[f"{folder}/posts/{b}" for b in done])
