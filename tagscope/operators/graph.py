@@ -14,13 +14,14 @@ from ..session import checkpoint_root
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+                         checkpoint_every: int = 3) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes(node)``, ``edges(src, dst)`` (undirected). Each round takes the
     minimum label over a node's neighbours, then shortcuts every label to its
     own label's label (pointer jumping), which keeps the rounds logarithmic on
-    long chains. Returns ``node, component``.
+    long chains. Rounds in between checkpoints are cached, so lineage never
+    spans more than ``checkpoint_every`` rounds. Returns ``node, component``.
     """
     checkpoint_root(nodes.sparkSession)
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -34,6 +35,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         hop = hop.checkpoint() if (i + 1) % checkpoint_every == 0 else hop.cache()
         old = labels.select("node", F.col("label").alias("__old"))
         changed = hop.join(old, "node").where(F.col("label") != F.col("__old")).limit(1).count()
+        if labels.is_cached:
+            labels.unpersist()
         labels = hop
         if changed == 0:
             break
