@@ -111,3 +111,23 @@ def test_dump_line_audit_against_brute_force(spark, data_dir):
     got = {r.dump_file: [r.n_lines, r.n_blank, r.n_valid, r.n_rejected, r.n_seen_before]
            for r in dumps.dump_line_audit(lines).collect()}
     assert got == dict(expected)
+
+
+def test_late_dump_lines_against_brute_force(spark, data_dir):
+    import datetime as dt
+    import re
+
+    from tagscope.functions.times import post_time
+    from tagscope.sources.tables import read_table
+    lines = read_table(spark, f"{data_dir}/sf0.01", "post_lines")
+    posts = dumps.ingest_post_dumps(lines).select("dump_file", "line_no", post_time("timestamp").alias("t"))
+    expected = set()
+    for r in posts.collect():
+        m = re.search(r"(?:^|/)dumps/(\d{4})-(\d{2})-(\d{2})/(\d{2})/", r.dump_file)
+        if r.t is None or m is None:
+            continue
+        hour = dt.datetime(*map(int, m.groups()))
+        if r.t < hour - dt.timedelta(minutes=60):
+            expected.add((r.dump_file, r.line_no, r.t, int((hour - r.t).total_seconds() // 60)))
+    got = {(r.dump_file, r.line_no, r.post_time, r.lag_minutes) for r in dumps.late_dump_lines(lines).collect()}
+    assert got == expected and got
