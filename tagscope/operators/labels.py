@@ -40,32 +40,28 @@ def held_out(post_id: str = "post_id"):
     return F.pmod(F.col(post_id), F.lit(5)) == 0
 
 
-def sentiment_pipeline(p_value: float = 0.001) -> Pipeline:
-    """Word presence features, the words tied to the label by a chi-square test at
-    ``p_value``, and class-weighted multinomial logistic regression.
-
-    Messages mix a few sentiment-bearing words with a large random vocabulary;
-    keeping only words whose association with the label is significant stops the
-    model from fitting that noise, and the number kept adapts to how many posts
-    are labelled.
-    """
+def _features(selection: tuple[str, float]) -> Pipeline:
     lower = SQLTransformer(statement="SELECT *, lower(text) AS text_lc FROM __THIS__")
     tok = RegexTokenizer(inputCol="text_lc", outputCol="words", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False)
     counts = CountVectorizer(inputCol="words", outputCol="counts", minDF=2.0, binary=True)
     idx = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep")
-    select = (UnivariateFeatureSelector(featuresCol="counts", outputCol="features", labelCol="y",
-                                        selectionMode="fpr")
-              .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(p_value))
-    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", family="multinomial",
-                            regParam=0.01, maxIter=100)
-    return Pipeline(stages=[lower, tok, counts, idx, select, lr])
+    mode, threshold = selection
+    select = (UnivariateFeatureSelector(featuresCol="counts", outputCol="features", labelCol="y", selectionMode=mode)
+              .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(threshold))
+    return Pipeline(stages=[lower, tok, counts, idx, select])
 
 
-def train_sentiment(posts: DataFrame, labels: DataFrame) -> PipelineModel:
+def train_sentiment(posts: DataFrame, labels: DataFrame, p_value: float = 0.001,
+                    fallback_words: int = 20) -> PipelineModel:
     """Fit the classifier on consensus labels of posts outside the held-out set.
 
-    Each class is weighted inversely to its frequency so that rare labels are
-    predicted as readily as the common neutral one.
+    Features are word presence, restricted to the words tied to the label by a
+    chi-square test at ``p_value``: messages mix a few sentiment-bearing words
+    with a large random vocabulary, and keeping only significant words stops the
+    model from fitting that noise; how many are kept adapts to how many posts are
+    labelled. With too few labels for any word to be significant, the
+    ``fallback_words`` highest-scoring words are used. Each class is weighted
+    inversely to its frequency in a multinomial logistic regression.
     """
     target = consensus_labels(labels).where(F.col("label").isNotNull() & ~held_out()).select("post_id", "label")
     train = target.join(post_texts(posts), "post_id")
@@ -73,7 +69,13 @@ def train_sentiment(posts: DataFrame, labels: DataFrame) -> PipelineModel:
     total = train.count()
     n_classes = freq.count()
     train = train.join(F.broadcast(freq), "label").withColumn("w", F.lit(total) / (F.lit(n_classes) * F.col("c")))
-    return sentiment_pipeline().fit(train)
+    features = _features(("fpr", p_value)).fit(train)
+    if len(features.stages[-1].selectedFeatures) == 0:
+        features = _features(("numTopFeatures", fallback_words)).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", family="multinomial",
+                            regParam=0.01, maxIter=100)
+    model = lr.fit(features.transform(train))
+    return PipelineModel(stages=[*features.stages, model])
 
 
 def predict_sentiment(model: PipelineModel, posts: DataFrame) -> DataFrame:
