@@ -13,38 +13,44 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes(node)``, ``edges(src, dst)`` (undirected). Each round takes the
-    minimum label over a node's neighbours, then shortcuts every label to its
-    own label's label (pointer jumping), which keeps the rounds logarithmic on
-    long chains. Rounds in between checkpoints are cached, so lineage never
-    spans more than ``checkpoint_every`` rounds. Returns ``node, component``.
+    ``nodes(node)``, ``edges(src, dst)`` (undirected; edges with a null end are ignored).
+    Randomised contraction: in each round every vertex that still has an edge joins the
+    one of lowest salted hash among itself and its neighbours, and edges are rewritten
+    to those representatives. A constant share of the vertices goes in each round,
+    whatever the shape of the graph, so a chain takes as few rounds as a star, and the
+    loop ends only when no edge is left. Later rounds work on ever smaller tables; the
+    rounds' maps are composed backwards at the end. Returns ``node, component``.
     """
     checkpoint_root(nodes.sparkSession)
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for i in range(max_iter):
-        spread = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
-        nxt = labels.union(spread).groupBy("node").agg(F.min("label").alias("label"))
-        hop = nxt.alias("a").join(nxt.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        hop = hop.checkpoint() if (i + 1) % checkpoint_every == 0 else hop.cache()
-        old = labels.select("node", F.col("label").alias("__old"))
-        changed = hop.join(old, "node").where(F.col("label") != F.col("__old")).limit(1).count()
-        if labels.is_cached:
-            labels.unpersist()
-        labels = hop
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    ends = edges.select("src", "dst").where("src <> dst")
+    links = ends.union(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    steps: list[DataFrame] = []
+    while not links.isEmpty():
+        salt = F.lit(len(steps))
+        own, best = F.xxhash64("src", salt), F.xxhash64("dst", salt)
+        step = (links.groupBy("src").agg(F.min_by("dst", best).alias("near"), F.min(best).alias("hash"))
+                .select(F.col("src").alias("node"),
+                        F.when(F.col("hash") < own, F.col("near")).otherwise(F.col("src")).alias("head"))
+                .checkpoint())
+        links = (links.join(step.toDF("src", "a"), "src").join(step.toDF("dst", "b"), "dst")
+                 .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint())
+        steps.append(step)
+    if not steps:
+        return nodes.select("node", F.col("node").alias("component")).distinct()
+    heads = steps.pop()
+    while steps:
+        heads = (steps.pop().join(heads.toDF("head", "top"), "head", "left")
+                 .select("node", F.coalesce("top", "head").alias("head")).checkpoint())
+    smallest = heads.groupBy("head").agg(F.min("node").alias("component"))
+    labels = heads.join(smallest, "head").select("node", "component")
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def weighted_pagerank(tag_sets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                      max_iter: int = 150) -> DataFrame:
+def weighted_pagerank(tag_sets: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """PageRank of tags on the co-occurrence graph given by ``tag_sets(set_id, tags, mult)``.
 
     Each distinct set of distinct tags stands for ``mult`` posts rows. The weight
@@ -71,7 +77,7 @@ def weighted_pagerank(tag_sets: DataFrame, damping: float = 0.85, tol: float = 1
         return spark.createDataFrame([], "hashtag string, pagerank double")
     p = p.withColumn("p", F.lit(1.0 / n)).checkpoint()
     dangling = p.where(F.col("W") == 0).agg(F.coalesce(F.sum("p"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    while True:
         x = p.select("hashtag", F.when(F.col("W") > 0, F.col("p") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
         inc_x = inc.join(x, "hashtag")
         per_set = inc_x.groupBy("set_id").agg(F.sum("x").alias("sx"))

@@ -1,6 +1,7 @@
 """Graph jobs against brute-force versions, and approximate jobs against their error bounds."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagscope.operators import posts as P
+from tagscope.operators.graph import connected_components
 from tagscope.plans import approx, quality, tag_stats
 from tagscope.plans.context import Tables
 
@@ -44,6 +46,15 @@ def test_components_match_union_find(spark, data_dir):
     assert got == expected
 
 
+def test_long_shuffled_chain_is_one_component(spark):
+    ids = list(range(2000))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(5001, 5000), (None, 3)], "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in ids + [5000, 5001, 7000]], "node long")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {i: 0 for i in ids} | {5000: 5000, 5001: 5000, 7000: 7000}
+
+
 def test_pagerank_matches_dense_solution(spark, data_dir):
     root = f"{data_dir}/{ROOT}"
     sets = [sorted(set(t)) for t in kept_tag_sets(spark, root)]
