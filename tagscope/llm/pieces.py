@@ -109,12 +109,13 @@ def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
     spark = units.sparkSession
     table = F.broadcast(spark.createDataFrame(list(enumerate(model.ranked)), "rank long, piece string"))
     longest = max(map(len, model.ranked), default=1)
-    spans = (units.where(F.length("unit") > 1)
+    # Grouping by a number first spares comparing the units themselves.
+    spans = (units.where(F.length("unit") > 1).withColumn("place", F.monotonically_increasing_id())
              .select("*", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
     edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start") * (1 << _BITS) + F.col("start") + F.col("n")
-    return (spans.join(table, "piece").groupBy("part", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    return (spans.join(table, "piece").groupBy("place", "part", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
             .select("part", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
 
 
@@ -130,9 +131,10 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
-    rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), text.alias("text")).alias("doc"))
+    # One column, in an array, that Spark doesn't prune: both uses then share a single shuffle.
+    rows = docs.select(F.array(F.struct(F.col(id_col).alias("doc_id"), text.alias("text"))).alias("doc"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(groups)).cast("int")).repartition(groups, "part")
-    found = F.regexp_extract_all(_marked(F.col("doc.text")), F.lit(model.unit_pattern()), F.lit(0))
+    found = F.regexp_extract_all(_marked(F.element_at("doc", 1)["text"]), F.lit(model.unit_pattern()), F.lit(0))
     units = rows.select("part", F.explode(found).alias("unit")).distinct()
     return (rows.groupBy("part").cogroup(unit_paths(units, model).withColumnRenamed("part", "of").groupBy("of"))
             .applyInArrow(_assembler(model, docs.schema[id_col].dataType), StructType([
@@ -163,7 +165,7 @@ def _assembler(model: PieceModel, id_type):
         for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
             for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 units[unit] = [i for a, b in zip(path, path[1:]) for i in units.ids(unit[a:b])]
-        docs = docs.column("doc").combine_chunks()
+        docs = pa.chunked_array([c.flatten() for c in docs.column("doc").chunks], docs.schema.field("doc").type.value_type).combine_chunks()
         ids = []
         for text in docs.field("text"):
             text = text.as_py()
