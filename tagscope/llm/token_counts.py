@@ -14,11 +14,24 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ..session import checkpoint_root
 from ..sources.storage import list_children
 
-#: Words whose counts a task remembers, at most; beyond, it starts afresh.
-MEMO_WORDS = 300_000
+#: Words whose counts a Python process remembers, about: the first it meets, so all frequent ones.
+MEMO_WORDS = 200_000
 # White space as the byte-level split pattern has it: Python's, without U+001C to U+001F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_CHUNKS = re.compile(rf" ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}+")
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = rf" ?[{_LETTER}]++(?=[\x00-@\[-`{{-\x7f]|\Z)"
+_CHUNKS = re.compile(rf"{_WORD}| ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}+")
+_IS_WORD = re.compile(rf" ?[{_LETTER}]+\Z")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else the next from U+0100."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_BYTES = _byte_characters()
 
 
 class TokenCounter:
@@ -45,27 +58,34 @@ class TokenCounter:
     def count(self, text: str) -> int:
         if not self.by_word or any(t in text for t in self.added):
             return self._whole(text)
-        memo, chunks = self.memo, _CHUNKS.findall(text)
-        try:
-            return sum(map(memo.__getitem__, chunks))
-        except KeyError:
-            pass
-        new = list({c for c in chunks if c not in memo})
-        if len(memo) + len(new) > MEMO_WORDS:
-            memo.clear()
-            new = list(set(chunks))
-        memo.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return sum(map(memo.__getitem__, chunks))
+        chunks = _CHUNKS.findall(text)
+        known = list(map(self.memo.get, chunks))
+        total = sum(filter(None, known))
+        if None in known:
+            total += sum(self._chunk(c) for c, n in zip(chunks, known) if n is None)
+        return total
 
+    def _chunk(self, chunk: str) -> int:
+        if _IS_WORD.match(chunk):  # one word to the tokenizer, so its model can be asked directly
+            n = len(self.tokenizer.model.tokenize(chunk.encode().decode("latin-1").translate(_BYTES)))
+        else:
+            n = self._whole(chunk)
+        if len(self.memo) < MEMO_WORDS:
+            self.memo[chunk] = n
+        return n
 
-def _counter(definition: str):
-    kept: list[TokenCounter] = []
 
+#: One counter for each tokenizer in a Python process, shared by its tasks.
+_COUNTERS: dict[str, TokenCounter] = {}
+
+
+def _counter(definition: str):
     @F.arrow_udf(LongType())
     def apply(texts: pa.Array) -> pa.Array:
-        if not kept:
-            kept.append(TokenCounter(definition))
-        return pa.array([kept[0].count(t.as_py()) for t in texts], pa.int64())
+        version = hashlib.sha256(definition.encode()).hexdigest()
+        if version not in _COUNTERS:
+            _COUNTERS[version] = TokenCounter(definition)
+        return pa.array((_COUNTERS[version].count(t.as_py()) for t in texts), pa.int64())
     return apply
 
 
