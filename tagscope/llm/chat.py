@@ -29,7 +29,8 @@ def _steps() -> dict[int, list[list[tuple[int, str, tuple[int, ...]]]]]:
     """For a turn of each role (0: unknown), from and to each state: cost, action, inserted roles."""
     table = {}
     for role in range(4):
-        relabel = [0 if role == to else RELABEL if role else GUESS for to in range(4)]
+        # Nothing becomes a system turn if it can as well be a user's.
+        relabel = [0 if role == to else (RELABEL if role else GUESS) + (to == SYSTEM) for to in range(4)]
         best = [[(FAR, "", ())] * 4 for _ in range(4)]
         for at in range(4):
             paths = [((), at)] + [((a,), a) for a in NEXT[at]] + [((a, b), b) for a in NEXT[at] for b in NEXT[a]]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ SPACE = "▁"
 #: Latin letters, spelt out so that every regular expression engine agrees on them.
 _LETTER = "A-Za-z\u00c0-\u024f"
 #: Text that documents encoded together hold, about: their distinct units fit in a task's memory.
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 16_000_000
 #: Units up to this length keep their boundaries as the bits of one number.
 SHORT = 60
 _BITS = 20
@@ -114,7 +113,7 @@ def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
              .select("*", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
-    edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start") * (1 << _BITS) + F.col("start") + F.col("n")
+    edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start").cast("long") * (1 << _BITS) + F.col("start") + F.col("n")
     return (spans.join(table, "piece").groupBy("place", "part", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
             .select("part", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
 
@@ -137,41 +136,43 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     found = F.regexp_extract_all(_marked(F.element_at("doc", 1)["text"]), F.lit(model.unit_pattern()), F.lit(0))
     units = rows.select("part", F.explode(found).alias("unit")).distinct()
     return (rows.groupBy("part").cogroup(unit_paths(units, model).withColumnRenamed("part", "of").groupBy("of"))
-            .applyInArrow(_assembler(model, docs.schema[id_col].dataType), StructType([
+            .applyInArrow(_assembler(model), StructType([
                 StructField("doc_id", docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType()))])))
 
 
 class _Units(dict):
-    """Piece ids of units; one without a merge is made of characters."""
+    """Piece ids of units, as the bytes of 32-bit numbers; a unit without a merge is made of characters."""
 
     def __init__(self, model: PieceModel):
         super().__init__()
-        self.model = model
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in model.ids.items()}
+        self.bytes = [np.int32(i).tobytes() for i in model.byte_ids]
 
-    def ids(self, piece: str) -> list[int]:
-        known = self.model.ids.get(piece)
-        return [known] if known is not None else [self.model.byte_ids[b] for b in piece.encode()]
+    def piece(self, text: str) -> bytes:
+        return self.packed.get(text) or b"".join(self.bytes[b] for b in text.encode())
 
-    def __missing__(self, unit: str) -> list[int]:
-        self[unit] = found = [i for c in unit for i in self.ids(c)]
+    def __missing__(self, unit: str) -> bytes:
+        self[unit] = found = b"".join(map(self.piece, unit))
         return found
 
 
-def _assembler(model: PieceModel, id_type):
+def _assembler(model: PieceModel):
     pattern = re.compile(model.unit_pattern())
 
     def assemble(docs: pa.Table, paths: pa.Table) -> pa.Table:
         units = _Units(model)
         for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
             for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                units[unit] = [i for a, b in zip(path, path[1:]) for i in units.ids(unit[a:b])]
-        docs = pa.chunked_array([c.flatten() for c in docs.column("doc").chunks], docs.schema.field("doc").type.value_type).combine_chunks()
-        ids = []
-        for text in docs.field("text"):
-            text = text.as_py()
-            marked = SPACE + text.replace(" ", SPACE) if text else ""
-            ids.append(np.fromiter(chain.from_iterable(map(units.__getitem__, pattern.findall(marked))), np.int32))
-        return pa.table({"doc_id": docs.field("doc_id"), "piece_ids": pa.array(ids, pa.list_(pa.int32()))})
+                units[unit] = b"".join([units.piece(unit[a:b]) for a, b in zip(path, path[1:])])
+        done = []
+        for chunk in docs.column("doc").chunks:
+            rows, ids = chunk.flatten(), []
+            for text in rows.field("text"):
+                marked = SPACE + text.as_py().replace(" ", SPACE) if len(text.as_buffer()) else ""
+                ids.append(np.frombuffer(b"".join(map(units.__getitem__, pattern.findall(marked))), np.int32))
+            done.append(pa.record_batch({"doc_id": rows.field("doc_id"), "piece_ids": pa.array(ids, pa.list_(pa.int32()))}))
+        return pa.Table.from_batches(done, pa.schema([("doc_id", docs.schema.field("doc").type.value_type.field("doc_id").type),
+                                                      ("piece_ids", pa.list_(pa.int32()))]))
     return assemble
 
 
@@ -187,7 +188,7 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids") ->
 
     @F.arrow_udf(StringType())
     def apply(ids: pa.Array) -> pa.Array:
-        texts = [b"".join(map(names.__getitem__, x.values.to_numpy())).decode(errors="replace") if x.is_valid else "" for x in ids]
+        texts = [b"".join(map(names.__getitem__, x.as_py())).decode(errors="replace") if x.is_valid else "" for x in ids]
         return pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string())
 
     return apply(encoded[ids_col])

@@ -6,7 +6,7 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer, pre_tokenizers
@@ -125,6 +125,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     content = F.unhex(F.sha2(text, 256))
     (docs.select(text.alias("text"), content.alias("content"), key(F.col(id_col), content).alias("key"))
      .join(missing, "key", "left_semi")
+     .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
      .select("content", F.lit(version).alias("tokenizer"), _counter(definition)("text").alias("n_tokens"))
      .write.mode("append").parquet(cache_path))
     counts = cached().where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
