@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding on a relational lattice.
 
-Texts are cut where no piece can reach across, into short units; each distinct unit is
-encoded once for a group of documents. Its substrings are joined with the piece table, and
+Texts are cut where no piece can reach across, into short units; each distinct unit of the
+corpus is encoded once. Its substrings are joined with the piece table, and
 the matches, grouped by unit, form a lattice that Spark's ``aggregate`` folds into the path
 that the model takes: for byte-pair models, the best-ranked merge first.
 """
@@ -114,8 +114,8 @@ def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
     edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start").cast("long") * (1 << _BITS) + F.col("start") + F.col("n")
-    return (spans.join(table, "piece").groupBy("place", "part", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-            .select("part", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
+    return (spans.join(table, "piece").groupBy("place", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+            .select("unit", _path(F.col("unit"), F.col("edges")).alias("path")))
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,7 +123,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     Characters that are no piece become their UTF-8 bytes. Null and empty texts have no
     pieces; repeated rows come back as often as they occur; an empty table gives an empty
-    result. Texts move once, into groups of about ``GROUP_BYTES`` by a hash of id and text.
+    result. Texts move once, into groups of about ``GROUP_BYTES`` by a hash of id and text;
+    each group then receives the paths of its own units.
     Returns ``doc_id, piece_ids``.
     """
     checkpoint_root(docs.sparkSession)
@@ -135,7 +136,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(groups)).cast("int")).repartition(groups, "part")
     found = F.regexp_extract_all(_marked(F.element_at("doc", 1)["text"]), F.lit(model.unit_pattern()), F.lit(0))
     units = rows.select("part", F.explode(found).alias("unit")).distinct()
-    return (rows.groupBy("part").cogroup(unit_paths(units, model).withColumnRenamed("part", "of").groupBy("of"))
+    paths = units.join(unit_paths(units.select("unit").distinct(), model), "unit").select(F.col("part").alias("of"), "unit", "path")
+    return (rows.groupBy("part").cogroup(paths.groupBy("of"))
             .applyInArrow(_assembler(model), StructType([
                 StructField("doc_id", docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType()))])))
 
