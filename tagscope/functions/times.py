@@ -11,8 +11,8 @@ ZONE_OFFSETS = {"UTC": 0, "GMT": 0, "EST": -5, "CST": -6, "MST": -7, "PST": -8}
 
 _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 LOCAL_FORM = (rf"^(?:{_WEEKDAYS}) ({'|'.join(MONTHS)}) (\d{{2}}) (\d{{2}}):(\d{{2}}):(\d{{2}}) "
-              rf"({'|'.join(ZONE_OFFSETS)}) (\d{{4}})$")
-ISO_FORM = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?Z$"
+              rf"({'|'.join(ZONE_OFFSETS)}) (\d{{4}})\z")
+ISO_FORM = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?Z\z"
 
 
 def _grab(col: Column, pattern: str, idx: int) -> Column:

@@ -117,7 +117,7 @@ def tag_cooccurrence_pairs(spark: SparkSession, root: str) -> DataFrame:
                 .groupBy("__row").agg(F.array_sort(F.collect_set("hashtag")).alias("s")).select("s"))
     grouped = sets.where(F.size("s") >= 2).groupBy("s").agg(F.count(F.lit(1)).alias("w"))
     a = grouped.select("s", "w", F.posexplode("s").alias("i", "tag_a"))
-    pairs = a.select("w", "tag_a", F.explode(F.slice("s", F.col("i") + 2, F.lit(1_000_000))).alias("tag_b"))
+    pairs = a.select("w", "tag_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.sum("w").cast("long").alias("n_posts"))
 
 
@@ -293,7 +293,7 @@ def dominant_emotion(spark: SparkSession, root: str) -> DataFrame:
     for c in e_cols[1:]:
         total = total + c
     # labels are sorted, so the first label with the largest weight wins ties
-    best = F.greatest(*e_cols)
+    best = F.greatest(*e_cols) if len(e_cols) > 1 else e_cols[0]
     name = F.coalesce(*[F.when(c == best, F.lit(lab)) for c, lab in zip(e_cols, lex.labels)])
     return sums.select("hashtag", "location",
                        F.when(total > 0, name).alias("emotion"),

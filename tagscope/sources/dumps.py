@@ -44,11 +44,13 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Each line is parsed once; the field type checks and the typed fields then
     only read the parsed value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    # A mark after the line shows that the line is one element, whatever brackets it holds.
+    mark = F.xxhash64(line).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(',"'), mark, F.lit('"]')))
     staged = evaluate_once(lines, __w=wrapped)
     items = F.try_variant_get(F.col("__w"), "$", "array<variant>")
     obj = F.try_variant_get(F.col("__w"), "$[0]", "variant")
-    one_object = (F.col("__w").isNotNull() & (F.size(items) == 1)
+    one_object = (F.col("__w").isNotNull() & (F.size(items) == 2) & (F.try_variant_get(F.col("__w"), "$[1]", "string") == mark)
                   & F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False)))
     objects = evaluate_once(staged, __v=F.when(one_object, obj)).drop("__w")
     types_ok = None

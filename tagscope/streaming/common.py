@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..operators.report import replace_by_key
-from ..sources.storage import is_complete, snapshot_versions
+from ..sources.storage import is_complete, is_folder, snapshot_versions
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing anywhere under ``folder`` (file names matching ``pattern``) as a stream."""
+    """Parquet files landing anywhere under ``folder`` (file names matching ``pattern``) as a stream.
+
+    A table stored as a folder named ``pattern`` gives all of its part files.
+    """
+    if "*" not in pattern and is_folder(spark, f"{folder}/{pattern}"):
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("recursiveFileLookup", "true"))
     if files_per_batch:

@@ -131,3 +131,10 @@ def test_late_dump_lines_against_brute_force(spark, data_dir):
             expected.add((r.dump_file, r.line_no, r.t, int((hour - r.t).total_seconds() // 60)))
     got = {(r.dump_file, r.line_no, r.post_time, r.lag_minutes) for r in dumps.late_dump_lines(lines).collect()}
     assert got == expected and got
+
+
+def test_text_after_an_object_is_not_json(spark):
+    from tagscope.sources.dumps import classify_lines
+    lines = ['{"message":"a"}', '{"message":"a"}] trailing', '{"message":"a"}]', '{"message":"a"},{"message":"b"}', '{"message":"a"},', '[]']
+    rows = classify_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "status").collect()
+    assert {r.line: r.status for r in rows} == {x: "valid" if x == lines[0] else "not_json" for x in lines}

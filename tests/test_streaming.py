@@ -70,3 +70,12 @@ def test_location_stream_counts(spark, data_dir, scratch):
     expected = (resolve_location(dumps.ingest_post_dumps(lines), states)
                 .groupBy("location").agg(F.count("*").alias("n_posts")))
     assert rows(got) == rows(expected)
+
+
+def test_stream_reads_all_part_files_of_a_table(spark, scratch):
+    from tagscope.streaming.common import file_stream, run_to_end
+    table = spark.range(100)
+    table.repartition(4).write.parquet(f"{scratch}/in/numbers.parquet")
+    run_to_end(file_stream(spark, f"{scratch}/in", table.schema, "numbers.parquet").writeStream.format("parquet")
+               .option("path", f"{scratch}/out"), f"{scratch}/progress")
+    assert spark.read.parquet(f"{scratch}/out").count() == 100
