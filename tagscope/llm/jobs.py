@@ -33,8 +33,8 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _held_out(folds: int, fold: int) -> Column:
-    return F.coalesce(fold(folds) == fold, F.lit(False)).alias("held_out")
+def _held_out(folds: int, held: int) -> Column:
+    return F.coalesce(fold(folds) == held, F.lit(False)).alias("held_out")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
