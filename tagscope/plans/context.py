@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.storage import job_folder
+from ..sources.storage import job_folder, state_folder
 from ..sources.tables import read_table, table_path
 
 
@@ -30,3 +30,7 @@ class Tables:
     def folder(self, job: str, inputs: list[str], **params) -> str:
         """Stage folder of ``job`` for these inputs and parameters."""
         return job_folder(self.spark, job, [self.path(n) for n in inputs], params)
+
+    def state(self, name: str) -> str:
+        """Folder of the lasting table ``name`` of this data folder."""
+        return state_folder(self.spark, name, self.root)

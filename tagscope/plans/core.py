@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the input tables and
 returns a DataFrame. Jobs that persist stages write them under the shared
-checkpoint root, in a folder named after their inputs and parameters.
+checkpoint root, in a folder named after their inputs and parameters. The report is
+one lasting table for each data folder, which every run upserts into.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from ..operators.documents import mentions
 from ..operators.geo import post_locations as resolve_post_locations
 from ..operators.geo import resolve_location
 from ..operators.scoring import prepare_lexicon, ratio, scores_from_sums, sentiment_label, token_sums
-from ..sources.storage import is_complete
 from . import pipelines
 from .context import Tables
 
@@ -112,7 +112,7 @@ def regional_report(spark: SparkSession, root: str) -> DataFrame:
     docs = document_stage(t)
     rows = _report_rows(t, pipelines.document_messages(docs))
     run_dir = t.folder("regional_report", SCORED, k=TOP_K)
-    return pipelines.publish_report(spark, rows, run_dir, f"{run_dir}/report")
+    return pipelines.publish_report(spark, rows, run_dir, t.state("report"))
 
 
 def tag_location_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def tag_location_report(spark: SparkSession, root: str) -> DataFrame:
     document_stage(t)
     rows = _report_rows(t, mention_rows(t))
     run_dir = t.folder("tag_location_report", SCORED, k=TOP_K)
-    return pipelines.publish_report(spark, rows, run_dir, f"{run_dir}/report")
+    return pipelines.publish_report(spark, rows, run_dir, t.state("report"))
 
 
 def _group_sums(t: Tables):

@@ -21,7 +21,10 @@ from ..operators.geo import resolve_location
 from ..operators.posts import count_tags, kept_posts, select_posts, top_tags, with_tags
 from ..operators.report import upsert_snapshot
 from ..operators.scoring import score_groups
-from ..sources.storage import is_complete, read_stage, staged
+from ..sources.dumps import ingest_post_dumps
+from ..sources.lookups import load_blocklist, load_states
+from ..sources.storage import staged
+from ..sources.tables import scan_lines
 
 REPORT_KEYS = ["hashtag", "location"]
 
@@ -71,11 +74,24 @@ def score_report(groups: DataFrame, lexicon: DataFrame, text: str = "message") -
 def publish_report(spark: SparkSession, rows: DataFrame, run_dir: str, report_table: str) -> DataFrame:
     """Save this run's rows, upsert them into the report, and return them.
 
-    The rows are written once per run folder, so a restarted run upserts the same
-    rows again, which leaves the report unchanged.
+    The rows are written once per run folder. Upserting them again leaves the report
+    unchanged, and brings them back if another run has replaced them since.
     """
     saved = staged(spark, f"{run_dir}/report_rows", lambda: rows)
-    if not is_complete(spark, f"{run_dir}/report_upserted"):
-        upsert_snapshot(spark, report_table, saved, REPORT_KEYS)
-        spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(f"{run_dir}/report_upserted")
+    upsert_snapshot(spark, report_table, saved, REPORT_KEYS)
     return saved
+
+
+def report_from_files(spark: SparkSession, dumps: str | list[str], blocklist: str, states: str, lexicon: DataFrame,
+                      out_dir: str, report_table: str, k: int = 40) -> DataFrame:
+    """The whole chain from raw files: dump folders, a blocklist and a state list in CSV.
+
+    ``out_dir`` holds this run's stages, so a new set of dumps takes a new one;
+    ``report_table`` is the lasting report. Returns this run's scored rows.
+    """
+    posts = staged(spark, f"{out_dir}/posts", lambda: ingest_post_dumps(scan_lines(spark, dumps)).withColumn(
+        "post_id", F.lit(None).cast("long")))
+    places = load_states(spark, states)
+    top, selected = trending_corpus(spark, posts, load_blocklist(spark, blocklist), out_dir, k)
+    regional_documents(spark, top, selected, places, out_dir, order=("dump_file", "message"))
+    return publish_report(spark, score_report(top_tag_mentions(selected, top, places), lexicon), out_dir, report_table)

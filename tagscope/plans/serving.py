@@ -11,7 +11,7 @@ from ..operators.report import (latest_per_key, read_latest, replace_by_key, san
 from ..schemas import SERVING_COLUMNS
 from ..sources import dumps as D
 from ..sources import scores as S
-from ..sources.storage import is_complete, list_children, staged, write_snapshot
+from ..sources.storage import is_complete, list_children, staged, write_snapshot, write_stage
 from . import core, pipelines
 from .context import Tables
 
@@ -74,8 +74,7 @@ def export_score_records(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.col("obscenity_overall").alias("overall"), F.col("obscenity_pure").alias("pure")).alias("obscenity"),
         F.col("emotion")))
     records = report.select("hashtag", "location", line.alias("line"))
-    folder = f"{t.folder('export_score_records', core.SCORED, k=core.TOP_K)}/scores"
-    records.select("line").write.mode("append").text(folder)
+    records.select("line").write.mode("append").text(t.state("scores"))
     return records
 
 
@@ -92,9 +91,10 @@ def ingest_post_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Typed posts from the dump lines; rejects written to their own table."""
     t = Tables(spark, root)
     out = t.folder("ingest_post_dumps", ["post_lines"])
-    posts, rejects = D.split_dump(t.post_lines)
-    staged(spark, f"{out}/rejects", lambda: rejects)
-    return staged(spark, f"{out}/posts", lambda: posts)
+    parsed = D.parsed_lines(t.post_lines)
+    if not is_complete(spark, f"{out}/lines"):
+        write_stage(parsed, f"{out}/lines", ["status"])
+    return D.parsed_posts(spark.read.schema(parsed.schema).parquet(f"{out}/lines"))
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -120,9 +120,9 @@ def refresh_report_with_dumps(spark: SparkSession, root: str) -> DataFrame:
     order after the typed posts, by file and line, inside documents.
     """
     t = Tables(spark, root)
-    base = t.folder("refresh_report_with_dumps", ["posts", "post_lines", "blocked_tags", "state_codes", "lexicon"],
-                    k=core.TOP_K)
-    ingested = ingest_new_dumps(spark, t.post_lines, f"{base}/dumps")
+    ingested = ingest_new_dumps(spark, t.post_lines, t.state("dumps"))
+    base = t.folder("refresh_report_with_dumps", core.SCORED, k=core.TOP_K,
+                    dumps=sorted(list_children(spark, f"{t.state('dumps')}/manifest")))
     corpus = (t.posts.select("*", F.lit(0).alias("src"), F.lit(None).cast("string").alias("dump_file"),
                              F.lit(None).cast("long").alias("line_no"))
               .unionByName(ingested.select(F.lit(None).cast("long").alias("post_id"), "*", F.lit(1).alias("src"))
@@ -131,30 +131,33 @@ def refresh_report_with_dumps(spark: SparkSession, root: str) -> DataFrame:
     pipelines.regional_documents(spark, top, selected, t.state_codes, f"{base}/corpus",
                                  order=("src", "post_id", "dump_file", "line_no", "message"))
     rows = pipelines.score_report(pipelines.top_tag_mentions(selected, top, t.state_codes), t.lexicon)
-    return pipelines.publish_report(spark, rows, f"{base}/run", f"{base}/report")
+    return pipelines.publish_report(spark, rows, f"{base}/run", t.state("report"))
 
 
 def ingest_new_dumps(spark: SparkSession, post_lines: DataFrame, folder: str) -> DataFrame:
     """Ingest the dump files not ingested before and return all ingested posts.
 
-    Each batch of new files writes its posts, its rejects and a manifest of the
-    file names it covered; a batch counts only once its manifest is complete,
-    and files listed in any manifest are skipped on later runs.
+    A batch first writes which new files it covers, then their lines, by status, and at
+    last the manifest. Files in a manifest are skipped on later runs; a batch stopped
+    before is finished for the files that it had listed, and files landed since get the next.
     """
-    batches = sorted(n for n in list_children(spark, f"{folder}/manifest") if n.startswith("batch="))
-    done = [b for b in batches if is_complete(spark, f"{folder}/manifest/{b}")]
-    fresh = post_lines
-    if done:
-        seen = spark.read.parquet(*[f"{folder}/manifest/{b}" for b in done])
-        fresh = post_lines.join(seen, "dump_file", "left_anti")
-    posts, rejects = D.split_dump(fresh)
-    files = fresh.select("dump_file").distinct()
-    if files.limit(1).count() > 0:
-        name = f"batch={len(batches) + 1:06d}"
-        staged(spark, f"{folder}/rejects/{name}", lambda: rejects)
-        staged(spark, f"{folder}/posts/{name}", lambda: posts)
-        staged(spark, f"{folder}/manifest/{name}", lambda: files)
+    parsed = D.parsed_lines(post_lines)
+    done: list[str] = []
+    while True:
+        name = f"batch={len(done) + 1:06d}"
+        if not is_complete(spark, f"{folder}/manifest/{name}"):
+            fresh = post_lines
+            if done:
+                seen = spark.read.parquet(*[f"{folder}/manifest/{b}" for b in done])
+                fresh = post_lines.join(seen, post_lines.dump_file.eqNullSafe(seen.dump_file), "left_anti")
+            if fresh.isEmpty():
+                break
+            files = staged(spark, f"{folder}/files/{name}", lambda: fresh.select("dump_file").distinct())
+            lines = post_lines.join(files, post_lines.dump_file.eqNullSafe(files.dump_file), "left_semi")
+            write_stage(D.parsed_lines(lines), f"{folder}/lines/{name}", ["status"])
+            write_stage(files, f"{folder}/manifest/{name}")
         done.append(name)
     if not done:
-        return posts
-    return spark.read.schema(posts.schema).parquet(*[f"{folder}/posts/{b}" for b in done])
+        return D.parsed_posts(parsed)
+    return D.parsed_posts(spark.read.schema(parsed.schema).option("basePath", f"{folder}/lines")
+                          .parquet(*[f"{folder}/lines/{b}" for b in done]))

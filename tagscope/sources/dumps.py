@@ -92,6 +92,21 @@ def split_dump(post_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return posts, rejects
 
 
+def parsed_lines(post_lines: DataFrame) -> DataFrame:
+    """Every non-blank line once: with the fields of a post, or with its text where it is none.
+
+    Written by ``status``, the result is both the posts and the rejects from a single pass.
+    """
+    c = classify_lines(post_lines).where(F.col("status") != "blank")
+    return c.select("dump_file", "line_no", F.when(F.col("status") != "valid", F.col("line")).alias("line"),
+                    *typed_fields(), "status")
+
+
+def parsed_posts(parsed: DataFrame) -> DataFrame:
+    """The posts among ``parsed_lines``."""
+    return parsed.where("status = 'valid'").select("dump_file", "line_no", *schemas.POST_FIELDS.fieldNames())
+
+
 def dump_line_audit(post_lines: DataFrame) -> DataFrame:
     """Per dump file: lines, blank, valid, rejected, and lines already seen in an earlier file.
 
@@ -130,9 +145,8 @@ def late_dump_lines(post_lines: DataFrame) -> DataFrame:
                      dump_hour("dump_file").alias("__hour"))
     late = t.where(F.col("post_time").isNotNull() & F.col("__hour").isNotNull()
                    & (F.col("post_time") < F.col("__hour") - F.expr("INTERVAL 60 MINUTES")))
-    lag = F.floor((F.unix_micros(F.col("__hour").cast("timestamp"))
-                   - F.unix_micros(F.col("post_time").cast("timestamp"))) / F.lit(60_000_000))
-    return late.select("dump_file", "line_no", "post_time", lag.cast("long").alias("lag_minutes"))
+    lag = (F.col("__hour") - F.col("post_time")).cast("interval minute").cast("long")
+    return late.select("dump_file", "line_no", "post_time", lag.alias("lag_minutes"))
 
 
 __all__ = ["classify_lines", "ingest_post_dumps", "rejected_lines", "split_dump", "dump_line_audit",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import evaluate_once
 
-_Q = r"u?'([^']*)'"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 TUPLE_FORM = (r"^\(u?(?:'([^']*)'|\"([^\"]*)\"), \"\{([^\"]*)\}\", "
               r"\(\s*([^,()\s]+)\s*,\s*([^,()\s]+)\s*\), \"\{([^\"]*)\}\"\)$")
 _PAIR = r"u?'([^']*)'\s*:\s*(?:u?'([^']*)'|([^,'\s}]+))"
@@ -27,7 +27,7 @@ _PAIRS = rf"^\s*(?:{_PAIR}\s*(?:,\s*{_PAIR}\s*)*)?$"
 
 
 def _num(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
+    return F.when(text.rlike(NUMBER), F.trim(text).try_cast("double"))
 
 
 def _dict_value(inner: Column, key: str) -> Column:
@@ -56,12 +56,21 @@ def _parse_tuple(line: Column) -> list[Column]:
             F.substring_index(key, ",", 1),
             F.substr(key, F.instr(key, ",") + 1),
             label, score, overall, pure,
-            F.map_from_arrays(names, values)]
+            _last_of_each(names, values)]
+
+
+def _last_of_each(names: Column, values: Column) -> Column:
+    """Map of names to values; a repeated name keeps its last value."""
+    pairs = F.zip_with(names, values, lambda n, x: F.struct(n.alias("name"), x.alias("value")))
+    once = F.array_distinct(names)
+    return F.map_from_arrays(once, F.transform(once, lambda n: F.element_at(F.filter(pairs, lambda p: p["name"] == n), -1)["value"]))
 
 
 def _parse_json(line: Column) -> list[Column]:
-    w = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    one = F.size(F.try_variant_get(w, "$", "array<variant>")) == 1
+    # A mark after the line shows that the line is one element, whatever brackets it holds.
+    mark = F.xxhash64(line).cast("string")
+    w = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
+    one = (F.size(F.try_variant_get(w, "$", "array<variant>")) == 2) & (F.try_variant_get(w, "$[1]", "string") == mark)
     v = F.try_variant_get(w, "$[0]", "variant")
 
     def typed(path: str, kind: str) -> Column:
@@ -72,9 +81,9 @@ def _parse_json(line: Column) -> list[Column]:
 
     hashtag, location = typed("$.hashtag", "string"), typed("$.location", "string")
     label = typed("$.sentiment.label", "string")
-    score = typed("$.sentiment.score", "double")
-    overall, pure = typed("$.obscenity.overall", "double"), typed("$.obscenity.pure", "double")
-    emotion = typed("$.emotion", "map<string,double>")
+    score = _num(typed("$.sentiment.score", "string"))
+    overall, pure = _num(typed("$.obscenity.overall", "string")), _num(typed("$.obscenity.pure", "string"))
+    emotion = F.transform_values(typed("$.emotion", "map<string,string>"), lambda _, x: _num(x))
     emo_kind = F.schema_of_variant(F.try_variant_get(v, "$.emotion", "variant"))
     emo_ok = emo_kind.startswith("OBJECT") & emotion.isNotNull() & F.forall(F.map_values(emotion), lambda x: x.isNotNull())
     ok = (w.isNotNull() & one & F.schema_of_variant(v).startswith("OBJECT")

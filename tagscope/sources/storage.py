@@ -10,10 +10,11 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
-import os
 import re
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
@@ -47,33 +48,33 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> list:
-    """Length and modification time of every file under the given paths."""
+    """Changes whenever a file under the given paths does; Spark lists folders and sums their files up."""
     sig = []
     for p in sorted(paths):
-        fs, hpath = _fs(spark, p)
-        if not fs.exists(hpath):
+        if is_folder(spark, p):
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+            each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+            sig.append([p, *files.agg(F.count("path"), F.sum(each)).first()])
+        elif path_exists(spark, p):
+            fs, hpath = _fs(spark, p)
+            status = fs.getFileStatus(hpath)
+            sig.append([p, int(status.getLen()), int(status.getModificationTime())])
+        else:
             sig.append([p, None])
-            continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append([str(st.getPath()), int(st.getLen()), int(st.getModificationTime())])
-        sig.append([p, sorted(entries)])
     return sig
 
 
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
-    """Hash of this library's source, so stages written by other code are never reused."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    """Hash of this library's source, in a folder or a zip, so stages written by other code are never reused."""
     digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode())
-                    digest.update(fh.read())
+    folders = [resources.files(__package__.partition(".")[0])]
+    while folders:
+        for item in sorted(folders.pop().iterdir(), key=lambda x: x.name):
+            if item.is_dir():
+                folders.append(item)
+            elif item.name.endswith(".py"):
+                digest.update(item.name.encode() + item.read_bytes())
     return digest.hexdigest()[:16]
 
 
@@ -89,6 +90,12 @@ def job_folder(spark: SparkSession, job: str, paths: list[str], params: dict | N
     return f"{checkpoint_root(spark)}/tagscope/{job}/{fingerprint(spark, paths, params)}"
 
 
+def state_folder(spark: SparkSession, name: str, root: str) -> str:
+    """Folder of a table that outlives runs: the same for one data folder, whatever its files and this code become."""
+    data = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tagscope/state/{data}/{name}"
+
+
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Persist an intermediate table, replacing an earlier or half-written copy."""
     writer = df.write.mode("overwrite")

@@ -32,13 +32,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every line of every file under ``paths`` as (dump_file, line).
+    """Every line of every file under ``paths`` as (dump_file, line_no, line).
 
     Repeated lines and the same line in two files are all kept, so several paths
-    behave as UNION ALL. The line number within a file is not kept by a parallel
-    text scan; tables that need it carry it themselves (see ``post_lines``).
+    behave as UNION ALL. A parallel text scan doesn't know line numbers, so
+    ``line_no`` is null; tables that need it carry it themselves (see ``post_lines``).
     """
     if isinstance(paths, str):
         paths = [paths]
     return (spark.read.text(paths)
-            .select(F.input_file_name().alias("dump_file"), F.col("value").alias("line")))
+            .select(F.input_file_name().alias("dump_file"), F.lit(None).cast("long").alias("line_no"),
+                    F.col("value").alias("line")))

@@ -138,3 +138,27 @@ def test_text_after_an_object_is_not_json(spark):
     lines = ['{"message":"a"}', '{"message":"a"}] trailing', '{"message":"a"}]', '{"message":"a"},{"message":"b"}', '{"message":"a"},', '[]']
     rows = classify_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "status").collect()
     assert {r.line: r.status for r in rows} == {x: "valid" if x == lines[0] else "not_json" for x in lines}
+
+
+def test_score_numbers_are_strict_and_repeated_emotions_settle(spark):
+    # Scorer lines made up for the test.
+    from tagscope.sources.scores import import_score_lines
+    tuple_line = """(u'a,Idaho', "{u'label': u'x', u'score': u'%s'}", (0.5, 1e-05), "{u'joy': u'0.1', u'joy': u'0.3'}")"""
+    json_line = '{"hashtag":"b","location":"c","sentiment":{"label":"x","score":%s},"obscenity":{"overall":1,"pure":"1e-05"},"emotion":{"joy":0.5}}'
+    lines = [tuple_line % "1", tuple_line % "1d", tuple_line % "nan", json_line % "0.25", json_line % "true", json_line % "2" + "] more"]
+    df = spark.createDataFrame([(1, "f", i, x) for i, x in enumerate(lines)], "run_id long, score_file string, line_no long, line string")
+    got = {r.line_no: (r.sentiment_score, r.obscenity_pure, r.emotion) for r in import_score_lines(df).collect()}
+    assert got == {0: (1.0, 1e-05, {"joy": 0.3}), 3: (0.25, 1e-05, {"joy": 0.5})}
+
+
+def test_lateness_ignores_the_session_time_zone(spark):
+    # One post made up for the test, around a clock change in Los Angeles.
+    from tagscope.sources.dumps import late_dump_lines
+    df = spark.createDataFrame([("dumps/2026-03-08/12/x.jsonl", 1, '{"timestamp":"Sun Mar 08 08:00:00 UTC 2026"}')],
+                               "dump_file string, line_no long, line string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert [r.lag_minutes for r in late_dump_lines(df).collect()] == [240]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
