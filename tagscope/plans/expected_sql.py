@@ -448,3 +448,51 @@ g AS (SELECT DISTINCT regexp_replace(hashtag, '[^A-Za-z0-9 .]', '', 'g') AS hash
                       regexp_replace(location, '[^A-Za-z0-9 .]', '', 'g') AS location FROM mentions)
 SELECT r.* FROM report_current r WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.hashtag = r.hashtag AND g.location = r.location)
 """
+
+LOCATION_TREND_REPORT = "WITH " + _KEPT + "," + _located("selected", "selloc") + "," + _LEX + f""",
+m AS (
+  SELECT row_number() OVER () AS rid, hashtag, loc AS location, CAST(({_POST_TIME}) AS DATE) AS day, coalesce(message, '') AS message
+  FROM (SELECT unnest(tags) AS hashtag, * EXCLUDE (tags) FROM selloc)
+  WHERE hashtag IN (SELECT hashtag FROM top)
+),
+toks AS (SELECT location, day, hashtag, unnest(regexp_extract_all(lower(message), {_TOKEN_RE})) AS tok FROM m),
+s AS (SELECT location, day, hashtag, sum(w) / count(*) AS score FROM toks JOIN sent_w ON tok = term GROUP BY ALL),
+n AS (SELECT location, day, hashtag, count(*) AS n_mentions FROM m WHERE day IS NOT NULL GROUP BY ALL)
+SELECT location, day, hashtag, n_mentions, coalesce(score, 0.0) AS score,
+       CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS label
+FROM n LEFT JOIN s USING (location, day, hashtag)
+"""
+
+DISTINCTIVE_TAGS_PER_LOCATION = "WITH " + _KEPT + "," + _located("kept", "kl") + """,
+o AS (SELECT unnest(tags) AS hashtag, loc AS location FROM kl),
+c AS (SELECT hashtag, location, count(*)::DOUBLE AS n FROM o GROUP BY ALL),
+m AS (SELECT *, sum(n) OVER (PARTITION BY hashtag) AS t, sum(n) OVER (PARTITION BY location) AS l, sum(n) OVER () AS g FROM c),
+s AS (
+  SELECT *, t * l / g AS expected, 2 * (n * ln(n / (t * l / g))
+    + CASE WHEN t > n THEN (t - n) * ln((t - n) / (t * (g - l) / g)) ELSE 0 END
+    + CASE WHEN l > n THEN (l - n) * ln((l - n) / ((g - t) * l / g)) ELSE 0 END
+    + CASE WHEN g - t - l + n > 0 THEN (g - t - l + n) * ln((g - t - l + n) / ((g - t) * (g - l) / g)) ELSE 0 END) AS score
+  FROM m WHERE n > t * l / g
+)
+SELECT location, hashtag, n::BIGINT AS n, expected, score, rank() OVER (PARTITION BY location ORDER BY score DESC) AS rank
+FROM s QUALIFY rank <= 10
+"""
+
+INFERRED_POST_LOCATIONS = "WITH " + _located("posts", "located") + """,
+c AS (SELECT name, loc, count(*) AS n FROM located WHERE loc <> 'Not enough information' GROUP BY ALL),
+h AS (SELECT name, loc AS home FROM c QUALIFY 2 * n > sum(n) OVER (PARTITION BY name))
+SELECT post_id, name, CASE WHEN loc = 'Not enough information' THEN coalesce(home, loc) ELSE loc END AS location,
+       loc = 'Not enough information' AND home IS NOT NULL AS inferred
+FROM located LEFT JOIN h USING (name)
+"""
+
+LEXICON_SENTIMENT_CHECK = "WITH human AS (" + CONSENSUS_LABELS + ")," + _LEX + f""",
+m AS (SELECT post_id, label AS human_label, message FROM posts JOIN human USING (post_id) WHERE label IS NOT NULL),
+toks AS (SELECT post_id, unnest(regexp_extract_all(lower(message), {_TOKEN_RE})) AS tok FROM m),
+s AS (SELECT post_id, sum(w) AS s_sum FROM toks JOIN sent_w ON tok = term GROUP BY ALL),
+r AS (SELECT DISTINCT post_id, human_label,
+             CASE WHEN s_sum > 0 THEN 'positive' WHEN s_sum < 0 THEN 'negative' ELSE 'neutral' END AS lexicon_label
+      FROM m LEFT JOIN s USING (post_id)),
+g AS (SELECT human_label, lexicon_label, count(*) AS n_posts FROM r GROUP BY ALL)
+SELECT *, n_posts / sum(n_posts) OVER (PARTITION BY human_label) AS share FROM g
+"""
