@@ -64,7 +64,7 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     """SentencePiece ids of every document, and the text that they decode to."""
     model = PieceModel.load(tokenizer_file("piece_bpe_32k.model", tokenizers))
     encoded = encode(_table(spark, root, "documents"), model)
-    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", decode(encoded, model).alias("decoded"))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", decode(F.col("piece_ids"), model).alias("decoded"))
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

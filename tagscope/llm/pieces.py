@@ -9,13 +9,15 @@ that the model takes: for byte-pair models, the best-ranked merge first.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from ..session import checkpoint_root
@@ -24,7 +26,9 @@ SPACE = "▁"
 #: Latin letters, spelt out so that every regular expression engine agrees on them.
 _LETTER = "A-Za-z\u00c0-\u024f"
 #: Text that documents encoded together hold, about: their distinct units fit in a task's memory.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
+#: Documents whose piece ids leave a task at once.
+BATCH_DOCS = 500
 #: Units up to this length keep their boundaries as the bits of one number.
 SHORT = 60
 _BITS = 20
@@ -38,7 +42,6 @@ class PieceModel:
     ids: dict[str, int]
     byte_ids: list[int]
     pieces: list[str]
-    is_byte: list[bool]
     is_control: list[bool]
 
     @classmethod
@@ -51,7 +54,7 @@ class PieceModel:
         normal = [i for i in size if not (is_byte[i] or is_control[i] or model.is_unused(i))]
         ranked = sorted((i for i in normal if len(pieces[i]) > 1), key=lambda i: (-model.get_score(i), i))
         return cls([pieces[i] for i in ranked], {pieces[i]: i for i in normal}, [i for i in size if is_byte[i]],
-                   pieces, is_byte, is_control)
+                   pieces, is_control)
 
     def unit_pattern(self) -> str:
         """Pattern of the shortest units that no piece reaches across."""
@@ -66,11 +69,6 @@ class PieceModel:
         return rf"(?s){SPACE}*(?:[{_LETTER}]+|[^{_LETTER}{SPACE}]+)|{SPACE}+"
 
 
-def _marked(text: Column) -> Column:
-    """Text as the model sees it: spaces marked, and one put in front."""
-    return F.when(text != "", F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
-
-
 def _path(unit: Column, edges: Column) -> Column:
     """Apply merges, sorted by rank and place; return the merged spans by place.
 
@@ -100,10 +98,10 @@ def _path(unit: Column, edges: Column) -> Column:
 
 
 def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
-    """Boundaries ``path`` of the pieces of each ``unit``; units without a merge are left out.
+    """Boundaries ``path`` of the pieces of each ``unit`` and its bucket ``home``; units without a merge are left out.
 
     The lattice: every substring up to the longest piece's length that is a piece. The piece
-    table has the size of a vocabulary, so it is broadcast.
+    table has the size of a vocabulary, so it is broadcast, and units stay in their buckets.
     """
     spark = units.sparkSession
     table = F.broadcast(spark.createDataFrame(list(enumerate(model.ranked)), "rank long, piece string"))
@@ -114,8 +112,20 @@ def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
     edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start").cast("long") * (1 << _BITS) + F.col("start") + F.col("n")
-    return (spans.join(table, "piece").groupBy("place", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-            .select("unit", _path(F.col("unit"), F.col("edges")).alias("path")))
+    return (spans.join(table, "piece").groupBy("place", "home", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+            .select("home", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
+
+
+@F.arrow_udf(BinaryType())
+def _compressed(texts: pa.Array) -> pa.Array:
+    return pa.array([pa.compress(t.as_buffer(), codec="zstd", asbytes=True) for t in texts.cast(pa.large_binary())], pa.binary())
+
+
+def _texts(rows: pa.Table):
+    """Marked texts of rows with a compressed ``body`` of ``size`` bytes."""
+    for size, body in zip(rows.column("size").to_pylist(), rows.column("body")):
+        text = pa.decompress(body.as_buffer(), size, codec="zstd", asbytes=True).decode() if size else ""
+        yield SPACE + text.replace(" ", SPACE) if text else ""
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,25 +133,56 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     Characters that are no piece become their UTF-8 bytes. Null and empty texts have no
     pieces; repeated rows come back as often as they occur; an empty table gives an empty
-    result. Texts move once, into groups of about ``GROUP_BYTES`` by a hash of id and text;
-    each group then receives the paths of its own units.
+    result. Texts move once, compressed, into groups of about ``GROUP_BYTES`` by a hash of id
+    and text. Each group sends its distinct units to buckets, where equal units of all
+    groups meet and are encoded once, and gets them back cut into pieces.
     Returns ``doc_id, piece_ids``.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(1, -(-size // GROUP_BYTES))
-    # One column, in an array, that Spark doesn't prune: both uses then share a single shuffle.
-    rows = docs.select(F.array(F.struct(F.col(id_col).alias("doc_id"), text.alias("text"))).alias("doc"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(groups)).cast("int")).repartition(groups, "part")
-    found = F.regexp_extract_all(_marked(F.element_at("doc", 1)["text"]), F.lit(model.unit_pattern()), F.lit(0))
-    units = rows.select("part", F.explode(found).alias("unit")).distinct()
-    paths = units.join(unit_paths(units.select("unit").distinct(), model), "unit").select(F.col("part").alias("of"), "unit", "path")
-    return (rows.groupBy("part").cogroup(paths.groupBy("of"))
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups = max(1, -(-total // GROUP_BYTES))
+    rows = docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(groups)).cast("int").alias("part"), F.col(id_col).alias("doc_id"),
+                       F.octet_length(text).alias("size"), _compressed(text).alias("body")).repartition("part")
+    # Spark doesn't prune a map, so both uses of the packs share a single shuffle.
+    packs = rows.groupBy("part").applyInArrow(_splitter(model, groups), "bucket int, pack map<int, string>").repartition("bucket")
+    units = packs.select(F.col("bucket").alias("home"), F.explode(F.split(F.element_at(F.map_values("pack"), 1), " ")).alias("unit")).distinct()
+    cut = (packs.groupBy("bucket").cogroup(unit_paths(units, model).groupBy("home"))
+           .applyInArrow(_cut_units, "of int, units string"))
+    return (rows.groupBy("part").cogroup(cut.groupBy("of"))
             .applyInArrow(_assembler(model), StructType([
                 StructField("doc_id", docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType()))])))
 
 
+def _splitter(model: PieceModel, buckets: int):
+    """Distinct units of a group of texts, by bucket; marked text has no spaces, so they separate units."""
+    pattern = re.compile(model.unit_pattern())
+
+    def split(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        units, packs = set(), defaultdict(list)
+        for text in _texts(rows):
+            units.update(pattern.findall(text))
+        for unit in sorted(units):
+            packs[crc32(unit.encode()) % buckets].append(unit)
+        found = [[(part[0].as_py(), " ".join(pack))] for pack in packs.values()]
+        return pa.table({"bucket": pa.array(packs, pa.int32()), "pack": pa.array(found, pa.map_(pa.int32(), pa.string()))})
+    return split
+
+
+def _cut_units(packs: pa.Table, paths: pa.Table) -> pa.Table:
+    """Send each group its units with a space between pieces and two between units; those without a merge are left out."""
+    cut = {}
+    for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
+        for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            cut[unit] = " ".join([unit[a:b] for a, b in zip(path, path[1:])])
+    of, units = [], []
+    for pack in packs.column("pack"):
+        for part, names in pack.as_py():
+            of.append(part)
+            units.append("  ".join([cut[unit] for unit in names.split(" ") if unit in cut]))
+    return pa.table({"of": pa.array(of, pa.int32()), "units": pa.array(units, pa.string())})
+
+
 class _Units(dict):
     """Piece ids of units, as the bytes of 32-bit numbers; a unit without a merge is made of characters."""
 
@@ -161,36 +202,31 @@ class _Units(dict):
 def _assembler(model: PieceModel):
     pattern = re.compile(model.unit_pattern())
 
-    def assemble(docs: pa.Table, paths: pa.Table) -> pa.Table:
+    def assemble(rows: pa.Table, cut: pa.Table) -> pa.Table:
         units = _Units(model)
-        for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
-            for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                units[unit] = b"".join([units.piece(unit[a:b]) for a, b in zip(path, path[1:])])
+        for pack in cut.column("units"):
+            for unit in pack.as_py().split("  "):
+                units[unit.replace(" ", "")] = b"".join(map(units.piece, unit.split(" ")))
         done = []
-        for chunk in docs.column("doc").chunks:
-            rows, ids = chunk.flatten(), []
-            for text in rows.field("text"):
-                marked = SPACE + text.as_py().replace(" ", SPACE) if len(text.as_buffer()) else ""
-                ids.append(np.frombuffer(b"".join(map(units.__getitem__, pattern.findall(marked))), np.int32))
-            done.append(pa.record_batch({"doc_id": rows.field("doc_id"), "piece_ids": pa.array(ids, pa.list_(pa.int32()))}))
-        return pa.Table.from_batches(done, pa.schema([("doc_id", docs.schema.field("doc").type.value_type.field("doc_id").type),
-                                                      ("piece_ids", pa.list_(pa.int32()))]))
+        for at in range(0, len(rows), BATCH_DOCS):
+            batch = rows.slice(at, BATCH_DOCS)
+            ids = [b"".join(map(units.__getitem__, pattern.findall(text))) for text in _texts(batch)]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+        return pa.table({"doc_id": rows.column("doc_id"), "piece_ids": pa.chunked_array(done, pa.list_(pa.int32()))})
     return assemble
 
 
-def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids") -> Column:
+def decode(ids: Column, model: PieceModel) -> Column:
     """Text of a column of piece ids: pieces joined, bytes as UTF-8, marks as spaces, the first one dropped.
 
     Bytes that aren't UTF-8 become U+FFFD; control pieces and null have no text.
     """
-    names = [b"" if control else None if byte else piece.replace(SPACE, " ").encode()
-             for piece, byte, control in zip(model.pieces, model.is_byte, model.is_control)]
+    names = ["" if control else piece.replace(SPACE, " ").encode().hex() for piece, control in zip(model.pieces, model.is_control)]
     for value, i in enumerate(model.byte_ids):
-        names[i] = bytes([value])
-
-    @F.arrow_udf(StringType())
-    def apply(ids: pa.Array) -> pa.Array:
-        texts = [b"".join(map(names.__getitem__, x.as_py())).decode(errors="replace") if x.is_valid else "" for x in ids]
-        return pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string())
-
-    return apply(encoded[ids_col])
+        names[i] = f"{value:02x}"
+    # Hexadecimal names let bytes of one character that are pieces of their own meet again.
+    table = F.split(F.lit(" ".join(names)), " ")
+    joined = F.unhex(F.array_join(F.transform(F.coalesce(ids, F.array().cast("array<int>")), lambda i: F.get(table, i)), ""))
+    text = F.make_valid_utf8(joined.cast("string"))
+    return F.regexp_replace(text, "^ ", "")

@@ -142,7 +142,7 @@ def test_pieces_equal_the_library_and_decode(docs):
     model, library = pieces.PieceModel.load(path), SentencePieceProcessor(model_file=path)
     encoded = pieces.encode(docs, model)
     got = Counter((r.doc_id, tuple(r.piece_ids), r.back) for r in
-                  encoded.select("doc_id", "piece_ids", pieces.decode(encoded, model).alias("back")).collect())
+                  encoded.select("doc_id", "piece_ids", pieces.decode(F.col("piece_ids"), model).alias("back")).collect())
     assert got == Counter((d, tuple(library.encode(t or "")), t or "") for d, t, *_ in odd_rows())
     assert pieces.encode(docs.limit(0), model).count() == 0
 
