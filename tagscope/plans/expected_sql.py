@@ -259,6 +259,19 @@ pr AS (SELECT t[i] AS tag_a, unnest(t[i + 1:]) AS tag_b FROM e)
 SELECT tag_a, tag_b, count(*) AS n_posts FROM pr GROUP BY ALL
 """
 
+TAG_COOCCURRENCE_LIFT = "WITH " + _KEPT + """,
+held AS (SELECT row_number() OVER () AS r, list_distinct(tags) AS t FROM kept),
+one AS (SELECT r, unnest(t) AS tag FROM held),
+of_top AS (SELECT r, tag FROM one WHERE tag IN (SELECT hashtag FROM top)),
+rate AS (SELECT tag, count(*) AS n FROM of_top GROUP BY tag),
+pr AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_posts FROM of_top a JOIN of_top b ON a.r = b.r AND a.tag < b.tag GROUP BY ALL),
+f AS (SELECT pr.*, a.n AS n_a, b.n AS n_b FROM pr JOIN rate a ON a.tag = tag_a JOIN rate b ON b.tag = tag_b),
+l AS (SELECT *, n_posts * (SELECT count(*) FROM kept) / (n_a * n_b) AS lift FROM f)
+SELECT *, ln(lift) AS pmi,
+  1 + (SELECT count(*) FROM f o WHERE o.n_posts::HUGEINT * l.n_a * l.n_b > l.n_posts::HUGEINT * o.n_a * o.n_b) AS rank
+FROM l
+"""
+
 TAG_CASE_VARIANTS = """
 WITH o AS (SELECT unnest(list_filter(hashTags, lambda x: x IS NOT NULL)) AS form FROM posts),
 f AS (SELECT lower(form) AS hashtag, form, count(*) AS c FROM o GROUP BY ALL)

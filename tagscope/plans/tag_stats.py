@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import materialize
-from ..functions.ranking import top_k_per_group, top_k_with_ties
+from ..functions.ranking import rank_desc, top_k_per_group, top_k_with_ties
 from ..functions.sets import bounded_values
 from ..functions.tags import tags_in
 from ..functions.text import code_points, handles, tokens
@@ -121,6 +121,28 @@ def tag_cooccurrence_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.sum("w").cast("long").alias("n_posts"))
 
 
+def tag_cooccurrence_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of top tags, ranked by how much more often they share a post than their own rates suggest.
+
+    Lifts are ranked as exact fractions: long division gives 45 decimal places, more than
+    two different fractions of such counts can have in common.
+    """
+    t = Tables(spark, root)
+    rates = materialize(selected_by_top_tag(t, []).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
+    total = P.kept_posts(t.posts, t.blocked_tags).agg(F.count(F.lit(1))).scalar()
+    rows = (tag_cooccurrence_pairs(spark, root).join(rates.toDF("tag_a", "n_a"), "tag_a").join(rates.toDF("tag_b", "n_b"), "tag_b")
+            .withColumn("lift", F.col("n_posts").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b")))
+            .withColumn("rest", F.col("n_posts").cast("decimal(22,0)"))
+            .withColumn("both", (F.col("n_a").cast("decimal(19,0)") * F.col("n_b").cast("decimal(19,0)")).cast("decimal(22,0)")))
+    places = ["place_1", "place_2", "place_3"]
+    for place in places:
+        rows = (rows.withColumn("rest", F.col("rest") * F.lit(10 ** 15).cast("decimal(16,0)"))
+                .withColumn(place, F.expr("rest div both"))
+                .withColumn("rest", (F.col("rest") % F.col("both")).cast("decimal(22,0)")))
+    ranked = rank_desc(materialize(rows.withColumn("digits", F.struct(*places)).drop("rest", "both", *places)), "digits")
+    return ranked.select("tag_a", "tag_b", "n_posts", "n_a", "n_b", "lift", F.ln("lift").alias("pmi"), "rank")
+
+
 def tag_case_variants(spark: SparkSession, root: str) -> DataFrame:
     """Spellings by letter case of every tag, over all posts rows."""
     t = Tables(spark, root)
