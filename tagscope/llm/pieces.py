@@ -144,8 +144,10 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     groups = max(1, -(-total // GROUP_BYTES))
     rows = docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(groups)).cast("int").alias("part"), F.col(id_col).alias("doc_id"),
                        F.octet_length(text).alias("size"), _compressed(text).alias("body")).repartition("part")
+    # A fixed number of partitions: packs are small, but their lattices aren't, so they mustn't be put together.
+    tasks = max(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Spark doesn't prune a map, so both uses of the packs share a single shuffle.
-    packs = rows.groupBy("part").applyInArrow(_splitter(model, groups), "bucket int, pack map<int, string>").repartition("bucket")
+    packs = rows.groupBy("part").applyInArrow(_splitter(model, groups), "bucket int, pack map<int, string>").repartition(tasks, "bucket")
     units = packs.select(F.col("bucket").alias("home"), F.explode(F.split(F.element_at(F.map_values("pack"), 1), " ")).alias("unit")).distinct()
     cut = (packs.groupBy("bucket").cogroup(unit_paths(units, model).groupBy("home"))
            .applyInArrow(_cut_units, "of int, units string"))
