@@ -146,7 +146,8 @@ def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             at = queue.pop()
-            near = np.bitwise_count(rest ^ at) <= distance
+            # On signed numbers, bitwise_count counts the bits of the absolute value.
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= distance
             if near.any():
                 found = rest[near]
                 links += [(int(at), int(x)) for x in found]

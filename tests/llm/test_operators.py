@@ -99,6 +99,13 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert len({r.component for r in groups}) == 2
 
 
+def test_links_across_the_top_bit():
+    for low in (1, 1 << 40, 3, 1 << 62 | 1):
+        pair = np.array([5, 5 ^ low ^ 1 << 63], np.uint64).view(np.int64)
+        assert len(simhash.spanning_links(pair, 3)) == 1
+        assert not simhash.spanning_links(pair, low.bit_count())
+
+
 def test_thresholds_cost_least():
     rnd = random.Random(2)
     costs = [[rnd.random() * 10 ** t for t in range(4)] for _ in range(3)]
