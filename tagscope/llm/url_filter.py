@@ -31,12 +31,37 @@ def site_key(url: Column) -> Column:
                     F.when(query != "", F.concat(F.lit("?"), F.regexp_replace(query, "^&", ""))).otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """Path with its ``.`` and ``..`` segments applied; none leads above the root."""
+    def step(done: Column, name: Column) -> Column:
+        return (F.when(name == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+                .when(name == ".", done).otherwise(F.concat(done, F.array(name))))
+
+    names = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(F.aggregate(names, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
+def resolve_url(target: Column, page: Column) -> Column:
+    """Full URL of a link's target on a page, whose own URL holds ``://``."""
+    site, path = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0), url_path(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    whole = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+             .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^.*?:(?=//)", 0), target))
+             .when(target.startswith("/"), F.concat(site, target))
+             .when(target.startswith("?"), F.concat(site, path, target))
+             .when(target.startswith("#"), F.concat(F.regexp_extract(page, r"^[^#]*", 0), target))
+             .otherwise(F.concat(site, folder, target)))
+    part = lambda i: F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", i)
+    return F.concat(part(1), _without_dots(part(2)), part(3))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Redirect and canonical links ``src, dst`` found in the pages' HTML; targets from the root get the page's host."""
+    """Redirect and canonical links ``src, dst`` found in the pages' HTML, as full URLs; targets such as ``mailto:`` are no pages."""
     found = pages.select(F.col(url_col).alias("src"), F.explode(F.array(
         F.regexp_extract(html_col, CANONICAL, 1), F.regexp_extract(html_col, REFRESH, 1))).alias("dst"))
-    whole = F.when(F.col("dst").rlike("^/[^/]"), F.concat(F.lit("http://"), url_host(F.col("src")), "dst")).otherwise(F.col("dst"))
-    return found.where("dst <> ''").select("src", whole.alias("dst")).where("instr(dst, '://') > 0 and instr(src, '://') > 0")
+    target = F.regexp_replace("dst", r"(?i)&(amp|#0*38|#x0*26);", "&")
+    return (found.where("dst <> '' and instr(src, '://') > 0").where(~F.col("dst").rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:(?!//)"))
+            .select("src", resolve_url(target, F.col("src")).alias("dst")))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

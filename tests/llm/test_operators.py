@@ -266,6 +266,17 @@ def test_links_in_html(spark):
         ("http://a.org/1", "http://a.org/b"), ("http://a.org/1", "https://x.org/c")}
 
 
+def test_link_targets_are_resolved(spark):
+    page = "https://a.org/x/y/1.html?q=1#top"
+    targets = {"//b.org/p": "https://b.org/p", "/": "https://a.org/", "/r?u=http://c.org": "https://a.org/r?u=http://c.org",
+               "page2.html": "https://a.org/x/y/page2.html", "../x": "https://a.org/x/x", "../../../z/.": "https://a.org/z/", "..": "https://a.org/x/",
+               "./p?a=1&amp;b=../2": "https://a.org/x/y/p?a=1&b=../2", "?q=2": "https://a.org/x/y/1.html?q=2",
+               "#end": "https://a.org/x/y/1.html?q=1#end", "HTTP://C.org": "HTTP://C.org", "mailto:me": None}
+    rows = [(page, f'<link rel="canonical" href="{t}">') for t in targets] + [("http://d.org", '<link rel="canonical" href="e">')]
+    got = Counter(tuple(r) for r in url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect())
+    assert got == Counter([(page, t) for t in targets.values() if t] + [("http://d.org", "http://d.org/e")])
+
+
 def test_picked_rows_keep_all_columns(docs):
     chosen = docs.where("doc_id in (5, 7)").select(row_key()).distinct()
     rows = pick_rows(docs, row_key(), chosen)
