@@ -146,8 +146,9 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
                  text_col: str = "text") -> DataFrame:
     """Repair and render every conversation.
 
-    Turns go by number, those without one first, then by role and text; a repeated row
-    counts once. A null or unknown role may become any role at a lower cost; a null text is
+    Turns go by number, those without one first, then by role and text. A repeated row counts
+    once if it has a conversation id and a number; without them, equal turns are different
+    ones. A null or unknown role may become any role at a lower cost; a null text is
     empty. Each turn without a conversation id is a conversation of its own. An empty table
     gives an empty result.
 
@@ -157,9 +158,10 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     rendered``.
     """
     checkpoint_root(turns.sparkSession)
-    order = ["conv_id", "turn", "role", "text"]
+    order = ["conv_id", "turn", "role", "text", "own"]
+    own = F.when(F.col(conv_col).isNull() | F.col(turn_col).isNull(), F.monotonically_increasing_id())
     rows = turns.select(F.col(conv_col).cast("long").alias("conv_id"), F.col(turn_col).alias("turn"),
-                        F.col(role_col).alias("role"), F.col(text_col).alias("text")).distinct()
+                        F.col(role_col).alias("role"), F.col(text_col).alias("text"), own.alias("own")).distinct()
     parts = (rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_parts, _PART)
              .withColumn("first", F.spark_partition_id().cast("long")).checkpoint())
     # A turn without a conversation has nothing to be routed with but itself.

@@ -246,6 +246,13 @@ def test_chat_repair_is_cheapest_and_joins_parts(spark, monkeypatch):
     assert text[5] == "".join(f"<|{('user', 'assistant')[i % 2]}|>\n{i}\n" for i in range(1000)) and len(got[5]) > 3
 
 
+def test_equal_turns_without_id_or_number_are_kept(spark):
+    rows = 2 * [(None, 0, "user", "x"), (1, None, "user", "a"), (1, 0, "assistant", "b")]
+    got = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert Counter((r.conv_id, r.rendered) for r in got) == {
+        (None, "<|user|>\nx\n"): 2, (1, "<|user|>\na\na\n<|assistant|>\nb\n"): 1}
+
+
 def test_url_rules_and_aliases(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("ok.net", "/en/", "allow"), ("bad.org", "/", "block")], "host string, path string, action string")
     pages = spark.createDataFrame([(1, "http://A.net/x?q"), (2, "https://sub.ok.net/en/1"), (3, "http://ok.net/de"), (4, "http://mirror.com/1"),
