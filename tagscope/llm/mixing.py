@@ -79,9 +79,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     checkpoint_root(spark)
     sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carry).checkpoint()
-    shards = max(1, -(-sized.count() // SHARD_DOCS))
+    shards = sized.groupBy(F.col("source").alias("of")).agg(F.ceil(F.count(F.lit(1)) / SHARD_DOCS).alias("shards"))
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    sized = sized.withColumn("order", order).withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+    sized = (sized.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("of"))).withColumn("order", order)
+             .withColumn("shard", F.pmod("order", "shards").cast("int")).drop("of", "shards"))
     parts = sized.groupBy("source", "shard").agg(F.sum("size").alias("words")).toPandas()
     quotas = _quotas(parts, weights, share, cap)
     plan = spark.createDataFrame(quotas, "source string, shard int, shard_words long, source_size long, target double, quota long")
@@ -96,8 +97,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          (passes + ((2 * part >= F.col("size")) & (part > 0)).cast("int")).cast("int").alias("copies"), *carry)
 
 
+def _shard_quotas(words: np.ndarray, blocks: int, cap: float) -> np.ndarray:
+    """Words to take from each shard of a source; what a full shard can't take goes to those with room."""
+    limit = np.floor(cap * words).astype(np.int64)
+    wanted = apportion(words, blocks) * BLOCK_WORDS
+    quotas = np.minimum(wanted, limit)
+    room = limit - quotas
+    return quotas + np.clip((wanted - quotas).sum() - (np.cumsum(room) - room), 0, room)
+
+
 def _quotas(parts, weights: tuple[float, ...], share: float, cap: float) -> list[tuple]:
     """Words to take from each source and shard."""
+    parts = parts.sort_values("shard")
     sources = sorted(parts["source"].unique(), key=lambda s: (s is None, s or ""))
     by_source = {s: (g["shard"].to_numpy(), g["words"].to_numpy()) for s, g in parts.groupby("source", dropna=False)} if len(parts) else {}
     by_source = {None if s != s else s: v for s, v in by_source.items()}
@@ -108,6 +119,6 @@ def _quotas(parts, weights: tuple[float, ...], share: float, cap: float) -> list
     rows = []
     for source, size, target, n in zip(sources, sizes, targets, blocks):
         shard, words = by_source[source]
-        for k, w, q in zip(shard, words, apportion(words, int(n))):
-            rows.append((source, int(k), int(w), int(size), float(target), int(min(q * BLOCK_WORDS, cap * w))))
+        for k, w, q in zip(shard, words, _shard_quotas(words, int(n), cap)):
+            rows.append((source, int(k), int(w), int(size), float(target), int(q)))
     return rows

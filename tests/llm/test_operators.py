@@ -139,6 +139,19 @@ def test_mix_reaches_targets(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shard_docs", [1, 20])
+def test_small_sources_and_shards_reach_their_targets(spark, monkeypatch, shard_docs):
+    monkeypatch.setattr(mixing, "SHARD_DOCS", shard_docs)
+    rows = [(i, "one two three four five", "a" if i < 20 else None) for i in range(400)]
+    taken, targets = Counter(), {}
+    for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        assert r.taken <= 2 * r.size
+        taken[r.source_size] += r.taken
+        targets[r.source_size] = r.target
+    assert targets == {100: 200, 1900: 2800}
+    assert all(abs(taken[size] - target) <= mixing.BLOCK_WORDS for size, target in targets.items())
+
+
 def test_targets_share_what_full_sources_leave():
     targets = mixing.capped_targets(np.array([10., 100., 1000.]), np.array([5., 2., 1.]), 1665, 2)
     assert list(targets) == [20, 200, 1445]
