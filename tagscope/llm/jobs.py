@@ -13,6 +13,7 @@ from . import language_id
 from .chat import format_chats
 from .exact_dedup import exact_duplicates
 from .mixing import mix_sources
+from .phrases import mine_phrases
 from .pieces import PieceModel, decode, encode
 from .quality import score_quality
 from .rule_cascade import apply_quality_rules
@@ -99,3 +100,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return mix_sources(_table(spark, root, "documents")).drop("copies")
+
+
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The best collocations of each language."""
+    return mine_phrases(_table(spark, root, "documents"))
