@@ -18,6 +18,11 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _RESULT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
 
+def _letters_only(word: str) -> list[str]:
+    """Words left without number signs such as U+00B2 or U+2167, which the pattern takes for letters."""
+    return "".join(c if c.isalpha() else " " for c in word).split()
+
+
 class SuffixAutomaton:
     """All substrings of a text, as the smallest automaton that accepts them."""
 
@@ -80,7 +85,7 @@ class LanguageModel:
 
         ``und`` with score 0 for null, for texts without letters, and if there is no language.
         """
-        words = _LETTERS.findall(text.lower()) if text else []
+        words = [w for x in _LETTERS.findall(text.lower()) for w in ([x] if x.isalpha() else _letters_only(x))] if text else []
         if not words or not self.languages:
             return "und", 0.0
         memo = self.memo

@@ -14,6 +14,8 @@ from ..session import checkpoint_root
 _SPACES = " \t\n\x0b\x0c\r"
 #: Words in a window; a text repeats itself where such a window occurs again.
 WINDOW = 8
+#: Length of the longest text in the sample that rules are timed on.
+SAMPLE_CHARS = 20_000
 
 
 @dataclass(frozen=True)
@@ -75,12 +77,17 @@ def text_counts(text: Column) -> Column:
 
 
 def order_rules(df: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """Rules by rejected rows per second, highest first, as measured on ``sample_rows`` rows.
+    """Rules by rejected rows per second, highest first, as measured on the first ``sample_rows`` rows of ``df(text, ...)``.
 
-    The order affects how long a cascade takes, never its verdicts.
+    Spark reads only as many partitions as hold them, and very long texts are left out, so
+    the sample has the same size whatever the table's. The order affects how long a cascade
+    takes, never its verdicts.
     """
-    checkpoint_root(df.sparkSession)
-    sample = df.limit(sample_rows).checkpoint()
+    spark = df.sparkSession
+    rows = df.where(F.length("text") <= SAMPLE_CHARS).take(sample_rows)
+    sample = spark.createDataFrame(rows, df.schema).repartition(spark.sparkContext.defaultParallelism)
+    checkpoint_root(spark)
+    sample = sample.checkpoint()
 
     def seconds(*columns: Column) -> float:
         began = time.perf_counter()

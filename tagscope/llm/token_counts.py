@@ -118,15 +118,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
         return spark.read.schema(schema).parquet(cache_path)
 
     known = cached().where(F.col("tokenizer") == version)
-    # The key of a document's row: texts are joined by it, so copies don't meet in one task.
-    key = lambda doc, content: F.xxhash64(doc, content)
+    # The key of a document's row: texts are joined by it, so copies don't meet in one task. Structs compare null ids as equal.
+    key = lambda doc, content: F.struct(F.col(doc).alias("doc_id"), content.alias("content")).alias("key")
     missing = (rows.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(known, "content", "left_anti")
-               .select(key("doc_id", "content").alias("key")))
+               .select(key("doc_id", F.col("content"))))
     content = F.unhex(F.sha2(text, 256))
-    (docs.select(text.alias("text"), content.alias("content"), key(F.col(id_col), content).alias("key"))
+    (docs.select(text.alias("text"), key(id_col, content))
      .join(missing, "key", "left_semi")
      .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-     .select("content", F.lit(version).alias("tokenizer"), _counter(definition)("text").alias("n_tokens"))
+     .select("key.content", F.lit(version).alias("tokenizer"), _counter(definition)("text").alias("n_tokens"))
      .write.mode("append").parquet(cache_path))
     counts = cached().where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     return rows.join(counts, "content").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
