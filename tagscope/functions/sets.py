@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
 # Largest lookup, in distinct values, that is inlined into the tasks.
 INLINE_LIMIT = 20_000
 
@@ -42,34 +40,19 @@ def flag_rows_with_any(df: DataFrame, array_col: str, lookup: DataFrame, lookup_
                        out: str, limit: int = INLINE_LIMIT) -> DataFrame:
     """Add boolean ``out``: does some element of ``array_col`` occur in ``lookup``?
 
-    Small lookups are inlined as a hashed set. A large lookup is matched with an
-    equi-join on the exploded elements; rows get a stable id through a reliable
-    checkpoint first, so that the join back onto the rows cannot mix them up.
+    Small lookups are inlined as a hashed set. For a large lookup, each distinct list is
+    judged once by an equi-join on its elements, and rows find their verdict by their list.
+    Only lists are shuffled and stored for that; the rows move once at most.
     """
     values = bounded_values(lookup, lookup_col, limit)
     if values is not None:
         if not values:
             return df.withColumn(out, F.lit(False))
         return df.withColumn(out, F.coalesce(F.exists(array_col, lambda x: x.isin(values)), F.lit(False)))
-    rid = "__row_id"
-    checkpoint_root(df.sparkSession)
-    with_id = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
-    keys = lookup.select(F.col(lookup_col).alias("__el")).where(F.col("__el").isNotNull()).distinct()
-    hits = (with_id.select(rid, F.explode(array_col).alias("__el"))
-            .join(keys, "__el", "left_semi")
-            .select(rid).distinct()
-            .withColumn(out, F.lit(True)))
-    return (with_id.join(hits, rid, "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(False)))
-            .drop(rid))
-
-
-def keep_elements_in(df: DataFrame, array_col: str, lookup: DataFrame, lookup_col: str,
-                     out: str, limit: int = INLINE_LIMIT) -> DataFrame | None:
-    """Add ``out``: the elements of ``array_col`` found in a small lookup; None if it is large."""
-    values = bounded_values(lookup, lookup_col, limit)
-    if values is None:
-        return None
-    if not values:
-        return df.withColumn(out, F.array().cast("array<string>"))
-    return df.withColumn(out, F.filter(array_col, lambda x: x.isin(values)))
+    keys = lookup.select(F.col(lookup_col).alias("__element")).where(F.col("__element").isNotNull()).distinct()
+    lists = df.select(F.col(array_col).alias("__list")).where(F.size("__list") > 0).distinct()
+    hits = (lists.select("__list", F.explode(F.array_distinct("__list")).alias("__element"))
+            .join(keys, "__element", "left_semi").select("__list").distinct().withColumn(out, F.lit(True)))
+    # Lists are null-free here (see tag_list), so equality finds every one of them.
+    return (df.join(hits, F.col(array_col) == F.col("__list"), "left").drop("__list")
+            .withColumn(out, F.coalesce(out, F.lit(False))))

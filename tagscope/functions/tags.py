@@ -14,19 +14,6 @@ def tag_list(col: str | Column = "hashTags") -> Column:
                       F.array().cast("array<string>"))
 
 
-def has_tags(tags: str | Column = "tags") -> Column:
-    t = F.col(tags) if isinstance(tags, str) else tags
-    return F.size(t) > 0
-
-
-def any_tag_in(tags: str | Column, values: list[str]) -> Column:
-    """True when some element of ``tags`` is one of ``values`` (hashed set lookup)."""
-    t = F.col(tags) if isinstance(tags, str) else tags
-    if not values:
-        return F.lit(False)
-    return F.exists(t, lambda x: x.isin(values))
-
-
 def tags_in(tags: str | Column, values: list[str]) -> Column:
     """The elements of ``tags`` that are in ``values``, order and repeats kept."""
     t = F.col(tags) if isinstance(tags, str) else tags

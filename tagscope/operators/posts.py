@@ -75,9 +75,10 @@ def blocked_posts(posts: DataFrame, blocked: DataFrame) -> DataFrame:
     matched = (firsts.groupBy("post_id")
                .agg(F.sort_array(F.collect_list(F.struct("pos", "hashtag"))).alias("m"))
                .select("post_id", F.col("m.hashtag").alias("matched")))
-    rows = (posts.join(matched.select("post_id"), "post_id", "left_semi")
-            .groupBy("post_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("name").alias("name")))
-    return rows.join(matched, "post_id").select("post_id", "name", "n_rows", "matched")
+    # Copies of a post can differ: all of them count, but only the blocked ones name the author.
+    n_rows = posts.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = flagged.groupBy("post_id").agg(F.min("name").alias("name"))
+    return matched.join(names, "post_id").join(n_rows, "post_id").select("post_id", "name", "n_rows", "matched")
 
 
 def _small(df: DataFrame, limit: int = 1_000_000) -> bool:

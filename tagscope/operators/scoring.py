@@ -21,16 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import evaluate_once
-from ..functions.sets import INLINE_LIMIT, bounded_values, broadcast_if_small
+from ..functions.sets import INLINE_LIMIT
 from ..functions.text import tokens
 from ..sources.lookups import lexicon_rows
 
 
 @dataclass
 class PreparedLexicon:
-    """The lexicon pivoted to one row per term, plus its emotion labels."""
-    by_term: DataFrame          # term, s_w, o_w, e0..e{n-1}
-    labels: list[str]           # emotion labels, sorted
+    """The lexicon pivoted to one row per term, plus its emotion labels.
+
+    A small lexicon has a column ``e0..e{n-1}`` for each emotion label; a large one keeps a
+    term's emotions as ``emotions array<struct<label, weight>>`` and its labels in a subquery.
+    """
+    by_term: DataFrame          # term, s_w, o_w and the emotions
+    labels: list[str] | Column  # emotion labels, sorted
     terms: list[str] | None     # all terms when few enough to inline, else None
     sentiment_terms: list[str] | None
     obscenity_terms: list[str] | None
@@ -47,18 +51,13 @@ def prepare_lexicon(lexicon: DataFrame, limit: int = INLINE_LIMIT) -> PreparedLe
     rows = lex.select("kind", "term", "label", "weight").limit(limit + 1).collect()
     if len(rows) <= limit:
         return _pivot_locally(lexicon.sparkSession, rows)
-    label_rows = lex.where((F.col("kind") == "emotion") & F.col("label").isNotNull())
-    labels = bounded_values(label_rows, "label") or []
-    aggs = [
-        F.sum(F.when(F.col("kind") == "sentiment", F.col("weight"))).alias("s_w"),
-        F.sum(F.when(F.col("kind") == "obscenity", F.col("weight"))).alias("o_w"),
-    ]
-    for i, lab in enumerate(labels):
-        aggs.append(F.sum(F.when((F.col("kind") == "emotion") & (F.col("label") == lab), F.col("weight")))
-                    .alias(f"e{i}"))
+    is_emotion = (F.col("kind") == "emotion") & F.col("label").isNotNull()
+    weight = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("weight")))
+    emotion = F.when(is_emotion & F.col("weight").isNotNull(), F.struct("label", F.col("weight").cast("long").alias("weight")))
     return PreparedLexicon(
-        by_term=lex.groupBy("term").agg(*aggs),
-        labels=labels,
+        by_term=lex.groupBy("term").agg(weight("sentiment").alias("s_w"), weight("obscenity").alias("o_w"),
+                                        F.collect_list(emotion).alias("emotions")),
+        labels=lex.where(is_emotion).agg(F.sort_array(F.collect_set("label"))).scalar(),
         terms=None,
         sentiment_terms=None,
         obscenity_terms=None,
@@ -94,13 +93,14 @@ def token_sums(df: DataFrame, keys: list[str], text: str, lex: PreparedLexicon)
 
     Only tokens that are lexicon terms are exploded (when the term list is small
     enough to inline), then matched to the pivoted lexicon by a broadcast hash
-    join; rows without any match are kept through an outer explode.
+    join; rows without any match are kept through an outer explode. With a large
+    lexicon, terms are counted per key first, see ``_sums_by_term``.
     """
+    if lex.terms is None:
+        return _sums_by_term(df, keys, text, lex)
     with_toks = evaluate_once(df.select(*keys, text), __toks=tokens(text))
     toks = F.col("__toks")
-    matched = F.filter(toks, lambda t: t.isin(lex.terms)) if lex.terms is not None else toks
-    if lex.terms == []:
-        matched = F.array().cast("array<string>")
+    matched = F.filter(toks, lambda t: t.isin(lex.terms)) if lex.terms else F.array().cast("array<string>")
     exploded = with_toks.select(*keys, F.size(toks).alias("__nt"),
                                 F.posexplode_outer(matched).alias("__pos", "term"))
     joined = exploded.join(lex.by_term, "term", "left")
@@ -117,6 +117,29 @@ def token_sums(df: DataFrame, keys: list[str], text: str, lex: PreparedLexicon)
     return joined.groupBy(*keys).agg(*aggs)
 
 
+def _sums_by_term(df: DataFrame, keys: list[str], text: str, lex: PreparedLexicon) -> DataFrame:
+    """``token_sums`` with a lexicon of any size; ``emotions`` maps every emotion label to its sum.
+
+    Terms are counted per key before they meet the lexicon, so a very common word is one
+    row of each key. A null term stands for the row itself and counts the rows.
+    """
+    terms = F.concat(F.array(F.lit(None).cast("string")), tokens(text))
+    counts = df.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
+    matched = counts.join(lex.by_term, "term", "left").select(*keys, "term", "n", "s_w", "o_w", F.posexplode_outer("emotions").alias("__pos", "emotion"))
+    first = F.coalesce("__pos", F.lit(0)) == 0  # a term with several emotions has as many rows
+    total = lambda value, where: F.coalesce(F.sum(F.when(first & where, value)), F.lit(0)).cast("long")
+    n, s_w, o_w = F.col("n"), F.col("s_w"), F.col("o_w")
+    names = ["n_rows", "n_tokens", "s_sum", "s_n", "o_sum", "o_n"]
+    values = [total(n, F.col("term").isNull()), total(n, F.col("term").isNotNull()), total(n * s_w, s_w.isNotNull()),
+              total(n, s_w.isNotNull()), total(n * o_w, o_w.isNotNull()), total(n, o_w.isNotNull())]
+    by_label = matched.groupBy(*keys, F.col("emotion.label").alias("label")).agg(
+        *[v.alias(c) for c, v in zip(names, values)], F.sum(n * F.col("emotion.weight")).alias("weight"))
+    emotion = F.when(F.col("label").isNotNull(), F.struct("label", "weight"))
+    sums = by_label.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names], F.map_from_entries(F.collect_list(emotion)).alias("found"))
+    weights = F.transform("labels", lambda x: F.coalesce(F.try_element_at("found", x), F.lit(0)))
+    return evaluate_once(sums, labels=lex.labels).select(*keys, *names, F.map_from_arrays("labels", weights).alias("emotions"))
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, 0.0 when den is 0."""
     n = F.col(num) if isinstance(num, str) else num
@@ -131,6 +154,9 @@ def sentiment_label(score: str | Column) -> Column:
 
 def emotion_map(lex: PreparedLexicon) -> Column:
     """Map of every emotion label to its share of the matched emotion weight."""
+    if isinstance(lex.labels, Column):
+        total = F.aggregate(F.map_values("emotions"), F.lit(0).cast("long"), lambda a, b: a + b)
+        return F.transform_values("emotions", lambda _, weight: ratio(weight, total))
     if not lex.labels:
         return F.create_map().cast("map<string,double>")
     e_cols = [F.col(f"e{i}") for i in range(len(lex.labels))]

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import materialize
 from ..operators import posts as P
-from ..operators.documents import group_documents as build_documents
-from ..operators.documents import mentions
+from ..operators.documents import document_parts, mentions, whole_documents
 from ..operators.geo import post_locations as resolve_post_locations
 from ..operators.geo import resolve_location
 from ..operators.scoring import prepare_lexicon, ratio, scores_from_sums, sentiment_label, token_sums
@@ -33,6 +32,7 @@ def corpus_stages(t: Tables, k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
 
 
 def document_stage(t: Tables, k: int = TOP_K) -> DataFrame:
+    """The stored documents of each (top tag, location), in parts."""
     top, selected = corpus_stages(t, k)
     return pipelines.regional_documents(t.spark, top, selected, t.state_codes,
                                         t.folder("regional_documents", REGIONAL, k=k))
@@ -92,14 +92,14 @@ def blocklist_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_documents(spark: SparkSession, root: str) -> DataFrame:
     """One document per (top tag, location), written as a stage."""
-    return document_stage(Tables(spark, root))
+    return whole_documents(document_stage(Tables(spark, root)))
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents for every (tag, location) of kept posts, not only top tags."""
     t = Tables(spark, root)
     located = resolve_location(P.kept_posts(t.posts, t.blocked_tags), t.state_codes)
-    return build_documents(mentions(located))
+    return whole_documents(document_parts(mentions(located)))
 
 
 def _report_rows(t: Tables, groups: DataFrame) -> DataFrame:

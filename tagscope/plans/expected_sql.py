@@ -182,7 +182,10 @@ b AS (SELECT DISTINCT hashtag FROM blocked_tags WHERE hashtag IS NOT NULL),
 occ AS (SELECT post_id, name, unnest(tags) AS t, generate_subscripts(tags, 1) AS pos FROM p),
 hit AS (SELECT post_id, t, min(pos) AS pos FROM occ WHERE t IN (SELECT hashtag FROM b) GROUP BY ALL),
 m AS (SELECT post_id, list(t ORDER BY pos, t) AS matched FROM hit GROUP BY post_id),
-r AS (SELECT post_id, count(*) AS n_rows, min(name) AS name FROM posts WHERE post_id IN (SELECT post_id FROM m) GROUP BY post_id)
+r AS (
+  SELECT post_id, count(*) AS n_rows, min(name) FILTER (WHERE len(list_intersect(tags, (SELECT list(hashtag) FROM b))) > 0) AS name
+  FROM p GROUP BY post_id
+)
 SELECT r.post_id, r.name, r.n_rows, m.matched FROM r JOIN m USING (post_id)
 """
 

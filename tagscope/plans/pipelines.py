@@ -2,7 +2,7 @@
 
 1. trending corpus: count tags of kept posts, keep the top k with ties, and select
    the kept posts carrying a top tag. Both tables are written.
-2. regional documents: one document of messages per (top tag, location).
+2. regional documents: one document of messages per (top tag, location), stored in parts.
 3. regional report: score each group with the lexicon and upsert the scores into
    the report keyed by (hashtag, location).
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.documents import group_documents, mentions
+from ..operators.documents import document_parts, mentions
 from ..operators.geo import resolve_location
 from ..operators.posts import count_tags, kept_posts, select_posts, top_tags, with_tags
 from ..operators.report import upsert_snapshot
@@ -54,14 +54,14 @@ def top_tag_mentions(selected: DataFrame, top: DataFrame, states: DataFrame,
 
 def regional_documents(spark: SparkSession, top: DataFrame, selected: DataFrame, states: DataFrame,
                        out_dir: str, order: tuple[str, ...] = ("post_id", "message")) -> DataFrame:
-    """Write and return one document per (top tag, location)."""
+    """Write and return the documents of each (top tag, location), in parts."""
     extra = tuple(c for c in order if c not in ("post_id", "message"))
     return staged(spark, f"{out_dir}/documents",
-                  lambda: group_documents(top_tag_mentions(selected, top, states, extra), order))
+                  lambda: document_parts(top_tag_mentions(selected, top, states, extra), order))
 
 
 def document_messages(documents: DataFrame) -> DataFrame:
-    """The messages of stored documents, one row each, for scoring."""
+    """The messages of stored documents or parts of them, one row each, for scoring."""
     parts = F.split(F.col("document"), "\n")
     return documents.select(*REPORT_KEYS, F.explode(F.slice(parts, 1, F.size(parts) - 1)).alias("message"))
 

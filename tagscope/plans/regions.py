@@ -31,11 +31,15 @@ def location_trend_report(spark: SparkSession, root: str) -> DataFrame:
 
 def distinctive_tags_per_location(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k tags that set each location apart, by the log-likelihood ratio of their counts; ties kept."""
-    counts = materialize(tag_counts_by_location(spark, root))
-    total = counts.agg(F.sum("n")).scalar()
-    rows = (counts.join(counts.groupBy("hashtag").agg(F.sum("n").alias("t")), "hashtag")
-            .join(counts.groupBy("location").agg(F.sum("n").alias("l")), "location")
-            .withColumn("all", total).withColumn("expected", F.col("t") * F.col("l") / F.col("all"))
+    return distinctive_tags(materialize(tag_counts_by_location(spark, root)), k)
+
+
+def distinctive_tags(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``distinctive_tags_per_location`` from the counts ``location, hashtag, n``."""
+    number = lambda total: F.sum("n").cast("double").alias(total)  # products of counts pass 64 bits
+    rows = (counts.join(counts.groupBy("hashtag").agg(number("t")), "hashtag")
+            .join(counts.groupBy("location").agg(number("l")), "location")
+            .withColumn("all", counts.agg(number("all")).scalar()).withColumn("expected", F.col("t") * F.col("l") / F.col("all"))
             .where("n > expected"))
     # The four cells: this tag or another, in this location or another.
     cells = [("n", "t", "l"), ("t - n", "t", "all - l"), ("l - n", "all - t", "l"), ("all - t - l + n", "all - t", "all - l")]

@@ -6,7 +6,7 @@ kept posts are tagged posts without a blocked tag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import materialize
@@ -308,6 +308,11 @@ def dominant_emotion(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lex = prepare_lexicon(t.lexicon)
     sums = token_sums(core.mention_rows(t), ["hashtag", "location"], "message", lex)
+    if isinstance(lex.labels, Column):
+        found = sums.withColumn("best", F.array_max(F.map_values("emotions")))
+        total = F.aggregate(F.map_values("emotions"), F.lit(0).cast("long"), lambda a, b: a + b)
+        name = F.array_min(F.map_keys(F.map_filter("emotions", lambda _, weight: weight == F.col("best"))))
+        return found.select("hashtag", "location", F.when(total > 0, name).alias("emotion"), ratio(F.coalesce("best", F.lit(0)), total).alias("share"))
     if not lex.labels:
         return sums.select("hashtag", "location", F.lit(None).cast("string").alias("emotion"), F.lit(0.0).alias("share"))
     e_cols = [F.col(f"e{i}") for i in range(len(lex.labels))]

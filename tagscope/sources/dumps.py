@@ -3,8 +3,8 @@
 A line is valid when it is exactly one JSON object whose known fields have the
 post types: ``favorites`` an integer, ``hashTags`` an array of strings,
 ``possibly_sensitive`` a boolean and the other nine strings. Any field may be
-null or missing, key order and white space do not matter, and unknown keys are
-ignored. Blank lines are skipped; every other line is either a post or a reject
+null or missing, key order and white space do not matter, unknown keys are
+ignored, and of a repeated key the last value counts. Blank lines are skipped; every other line is either a post or a reject
 with reason ``not_json`` (not one complete JSON object) or ``bad_type``.
 
 Parsing runs in the JVM through Spark's VARIANT functions: the line is wrapped
@@ -44,6 +44,8 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Each line is parsed once; the field type checks and the typed fields then
     only read the parsed value.
     """
+    # A session setting, since the parser has no argument for it; by default such lines are no JSON to it.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # A mark after the line shows that the line is one element, whatever brackets it holds.
     mark = F.xxhash64(line).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(',"'), mark, F.lit('"]')))

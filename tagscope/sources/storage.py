@@ -104,6 +104,11 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write the partitions that ``df`` has rows for, replacing their earlier contents; all others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.ranking import top_k_with_ties
-from ..functions.sets import bounded_values
-from ..functions.tags import any_tag_in, tag_list
 from ..operators.geo import resolve_location
+from ..operators.posts import count_tags, kept_posts
 from ..operators.report import latest_per_key
 from ..sources import dumps as D
 from ..sources import scores as S
-from ..sources.lookups import blocklist_tags
 from .common import (appended_batches, file_stream, previous_snapshot, read_latest_or_empty, run_to_end,
-                     upsert_batch, write_batch_snapshot)
+                     upsert_batch, version_for_batch, write_batch_snapshot)
 
 _POSTS_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
                           [schemas.POST_LINES.fields[0], schemas.POST_LINES.fields[1], *schemas.POST_FIELDS.fields])
@@ -49,21 +47,23 @@ def ingested_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 def trending_stream(spark: SparkSession, source: str, pattern: str, blocked: DataFrame, out: str,
                     k: int = 40, files_per_batch: int | None = None) -> DataFrame:
-    """Running tag counts over a stream of posts; the top k with ties published per batch."""
-    blocked_values = bounded_values(blocklist_tags(blocked), "hashtag")
-    if blocked_values is None:
-        raise ValueError("the streaming job inlines the blocklist; it is too large for that")
+    """Running tag counts over a stream of posts; the top k with ties published per batch.
+
+    Each batch is matched with the blocklist as the batch jobs do it, whatever the list's
+    size, and its counts are added to those of the batches before.
+    """
     posts = file_stream(spark, source, schemas.POSTS, pattern, files_per_batch)
-    tags = posts.select(tag_list("hashTags").alias("tags"))
-    kept = tags.where((F.size("tags") > 0) & ~any_tag_in("tags", blocked_values))
-    running = kept.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
 
-    def publish(updated: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, f"{out}/counts", updated, ["hashtag"], batch_id)
-        counts = spark.read.parquet(f"{out}/counts/v={batch_id + 1:08d}")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = count_tags(kept_posts(batch.select("hashTags"), blocked))
+        base = previous_snapshot(spark, f"{out}/counts", batch_id)
+        if base is not None:
+            counts = counts.unionByName(base).groupBy("hashtag").agg(F.sum("n").alias("n"))
+        write_batch_snapshot(counts, f"{out}/counts", batch_id)
+        counts = spark.read.parquet(f"{out}/counts/v={version_for_batch(batch_id):08d}")
         write_batch_snapshot(top_k_with_ties(counts, "n", k).select("hashtag", "n", "rank"), f"{out}/top", batch_id)
 
-    run_to_end(running.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint")
+    run_to_end(posts.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
     return read_latest_or_empty(spark, f"{out}/top", "hashtag string, n bigint, rank bigint")
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tagscope import schemas
 from tagscope.operators import posts as P
+from tagscope.operators.documents import whole_documents
 from tagscope.plans import pipelines
 
 STATES = [("Texas", "TX"), ("Massachusetts", "MA")]
@@ -48,7 +49,7 @@ def test_pipeline_documents_and_scores(spark, tables, scratch):
     top, selected = pipelines.trending_corpus(spark, tables["posts"], tables["blocked"], scratch, 2)
     assert sorted(r.post_id for r in selected.collect()) == [1, 2, 3, 4]
     docs = pipelines.regional_documents(spark, top, selected, tables["states"], scratch)
-    got = {(r.hashtag, r.location): r.document for r in docs.collect()}
+    got = {(r.hashtag, r.location): r.document for r in whole_documents(docs).collect()}
     assert got == {
         ("jazz", "Non-USA"): "good set\n",
         ("jazz", "Not enough information"): "quiet night\n",
@@ -71,7 +72,6 @@ def test_pipeline_documents_and_scores(spark, tables, scratch):
 def test_large_lookup_path_gives_same_rows(spark, tables, monkeypatch):
     from tagscope.functions import sets
     kept_small = sorted(r.post_id for r in P.kept_posts(tables["posts"], tables["blocked"]).collect())
-    monkeypatch.setattr(sets, "INLINE_LIMIT", 0)
     monkeypatch.setattr(sets.flag_rows_with_any, "__defaults__", (0,))
     kept_large = sorted(r.post_id for r in P.kept_posts(tables["posts"], tables["blocked"]).collect())
     assert kept_small == kept_large == [1, 2, 3, 4]
