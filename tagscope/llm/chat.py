@@ -85,10 +85,15 @@ def route(parts: list[list[int]]) -> list[int]:
     return states[::-1]
 
 
+def escaped(text: str) -> str:
+    r"""Text whose ``<|`` can't be taken for a role mark: a backslash parts the two characters."""
+    return text.replace("<|", "<\\|")
+
+
 def render(edits: list[tuple[int, str, tuple[int, ...]]], texts: list[str]) -> str:
     """Text of repaired turns; the parts of a conversation can simply be joined."""
     out = []
-    for (role, action, inserted), text in zip(edits, texts):
+    for (role, action, inserted), text in zip(edits, map(escaped, texts)):
         out += [f"<|{NAMES[r]}|>\n\n" for r in inserted]
         out.append(f"{text}\n" if action == "merge" else f"<|{NAMES[role]}|>\n{text}\n")
     return "".join(out)

@@ -3,7 +3,8 @@
 Texts are cut where no piece can reach across, into short units; each distinct unit of the
 corpus is encoded once. Its substrings are joined with the piece table, and
 the matches, grouped by unit, form a lattice that Spark's ``aggregate`` folds into the path
-that the model takes: for byte-pair models, the best-ranked merge first.
+that the model takes: for byte-pair models, the best-ranked merge first. The few units over
+``SHORT`` characters build and fold the same lattice inside a task, in linear memory.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ GROUP_BYTES = 8_000_000
 BATCH_DOCS = 500
 #: Units up to this length keep their boundaries as the bits of one number.
 SHORT = 60
+# Bits of a place in a short unit.
 _BITS = 20
 
 
@@ -52,6 +54,8 @@ class PieceModel:
         is_byte = [model.is_byte(i) for i in size]
         is_control = [model.is_control(i) or model.is_unknown(i) for i in size]
         normal = [i for i in size if not (is_byte[i] or is_control[i] or model.is_unused(i))]
+        if not all(model.get_score(i).is_integer() for i in normal):
+            raise ValueError(f"{path} isn't a byte-pair model: its scores are no merge order")
         ranked = sorted((i for i in normal if len(pieces[i]) > 1), key=lambda i: (-model.get_score(i), i))
         return cls([pieces[i] for i in ranked], {pieces[i]: i for i in normal}, [i for i in size if is_byte[i]],
                    pieces, is_control)
@@ -85,16 +89,29 @@ def _path(unit: Column, edges: Column) -> Column:
         inner = span.bitwiseAND(bit(end(e)) - bit(start(e) + 1))
         return F.when((F.bit_count(span) == 3) & (F.bit_count(inner) == 1), bounds.bitwiseXOR(inner)).otherwise(bounds)
 
-    def merge_long(bounds: Column, e: Column) -> Column:
-        at = F.array_position(bounds, start(e)).cast("int")
-        fits = (at > 0) & (F.get(bounds, at + 1) == end(e))
-        return F.when(fits, F.array_remove(bounds, F.get(bounds, at))).otherwise(bounds)
-
-    short = F.aggregate(edges, bit(F.length(unit) + 1) - 1, merge)
-    long = F.aggregate(edges, F.sequence(F.lit(0), F.length(unit)), merge_long)
-    places = F.element_at(F.transform(F.array(short), lambda bounds: F.filter(
+    merged = F.aggregate(edges, bit(F.length(unit) + 1) - 1, merge)
+    return F.element_at(F.transform(F.array(merged), lambda bounds: F.filter(
         F.sequence(F.lit(0), F.length(unit)), lambda i: bounds.bitwiseAND(bit(i)) != 0)), 1)
-    return F.when(F.length(unit) <= SHORT, places).otherwise(long)
+
+
+def long_path(unit: str, ranks: dict[str, int]) -> list[int]:
+    """``_path`` for a unit of any length; each edge takes the same time."""
+    longest, size = max(map(len, ranks), default=1), len(unit)
+    edges = [(ranks[unit[a:b]], a, b) for a in range(size) for b in range(a + 2, min(a + longest, size) + 1) if unit[a:b] in ranks]
+    after = list(range(1, size + 1)) + [size]  # the next boundary, 0 inside a piece
+    for _, start, end in sorted(edges):
+        middle = after[start]
+        if middle and middle < end and after[middle] == end:
+            after[start], after[middle] = end, 0
+    return [i for i in range(size) if after[i]] + [size]
+
+
+def _long_paths(model: PieceModel):
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def apply(units: pa.Array) -> pa.Array:
+        ranks = {piece: rank for rank, piece in enumerate(model.ranked)}
+        return pa.array([long_path(u.as_py(), ranks) for u in units], pa.list_(pa.int32()))
+    return apply
 
 
 def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
@@ -107,13 +124,14 @@ def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
     table = F.broadcast(spark.createDataFrame(list(enumerate(model.ranked)), "rank long, piece string"))
     longest = max(map(len, model.ranked), default=1)
     # Grouping by a number first spares comparing the units themselves.
-    spans = (units.where(F.length("unit") > 1).withColumn("place", F.monotonically_increasing_id())
+    long = units.where(F.length("unit") > SHORT).select("home", "unit", _long_paths(model)("unit").alias("path"))
+    spans = (units.where(F.length("unit").between(2, SHORT)).withColumn("place", F.monotonically_increasing_id())
              .select("*", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
     edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start").cast("long") * (1 << _BITS) + F.col("start") + F.col("n")
     return (spans.join(table, "piece").groupBy("place", "home", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-            .select("home", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
+            .select("home", "unit", _path(F.col("unit"), F.col("edges")).alias("path")).union(long))
 
 
 @F.arrow_udf(BinaryType())
