@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 from math import log2
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-#: Labelled documents read for each language, and different words of them that are learnt, at most.
-TRAIN_DOCS, TRAIN_WORDS = 400, 6_000
-#: Words whose phrase counts a task remembers, at most; beyond, it starts afresh.
-MEMO_WORDS = 200_000
+#: Labelled documents that a language is learnt from, and characters of each, at most.
+TRAIN_DOCS, TRAIN_CHARS = 200, 200
+#: Bytes that are parsed in one go; a phrase ends there.
+STRETCH = 1024
+#: Texts parsed side by side.
+BATCH = 2000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _RESULT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
@@ -24,10 +27,10 @@ def _letters_only(word: str) -> list[str]:
 
 
 class SuffixAutomaton:
-    """All substrings of a text, as the smallest automaton that accepts them."""
+    """All substrings of a text, or of its bytes, as the smallest automaton that accepts them."""
 
-    def __init__(self, text: str):
-        self.moves: list[dict[str, int]] = [{}]
+    def __init__(self, text: str | bytes):
+        self.moves: list[dict] = [{}]
         length, link, last = [0], [-1], 0
         for ch in text:
             new, at = len(length), last
@@ -71,59 +74,98 @@ class SuffixAutomaton:
 
 
 class LanguageModel:
-    """One suffix automaton for each language, over the words of its labelled texts."""
+    """One suffix automaton for each language, over labelled text in UTF-8.
+
+    Bytes keep an automaton's table small whatever the script: a row for each state and a
+    column for each byte that occurs, with the next state and the phrases that end.
+    """
 
     def __init__(self, texts: dict[str, str]):
         self.languages = sorted(texts)
-        self.automata = [SuffixAutomaton(texts[x]) for x in self.languages]
         # Bits to name a phrase: where in the training text it starts.
-        self.bits = [log2(len(texts[x]) + 2) for x in self.languages]
-        self.memo: dict[str, tuple[int, ...]] = {}
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language with the cheapest phrases for a character, and 1 minus its cost over the runner-up's.
+        self.bits = np.array([log2(len(texts[x].encode()) + 2) for x in self.languages])
+        self.columns, self.tables = [], []
+        for language in self.languages:
+            moves = SuffixAutomaton(texts[language].encode()).moves
+            column = np.zeros(256, np.int32)  # column 0 stands for all bytes that never occur
+            column[sorted(moves[0])] = np.arange(1, len(moves[0]) + 1)
+            # Without a way on, the phrase ends and the next starts at the root.
+            restart = np.ones(len(moves[0]) + 1, np.int32)
+            restart[column[list(moves[0])]] = np.array(list(moves[0].values())) * 4
+            table = np.tile(restart + 1, (len(moves), 1))
+            table[0] -= 1
+            for state, ways in enumerate(moves):
+                table[state, column[list(ways)]] = np.array(list(ways.values()), np.int32) * 4
+            self.columns.append(column)
+            self.tables.append(table)
+
+    def phrases(self, texts: list[bytes]) -> np.ndarray:
+        """Number of longest matches that make up each text, a row for each language.
+
+        Texts are parsed in stretches of ``STRETCH`` bytes, all of a batch side by side.
+        """
+        raw = np.frombuffer(b"".join(texts), np.uint8)
+        sizes = np.array([len(x) for x in texts])
+        parts = -(-sizes // STRETCH)
+        of = np.repeat(np.arange(len(texts)), parts)
+        part = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
+        lengths = np.minimum(sizes[of] - part * STRETCH, STRETCH)
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths, of = ((np.cumsum(sizes) - sizes)[of] + part * STRETCH)[order], lengths[order], of[order]
+        alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+        found = []
+        for column, table in zip(self.columns, self.tables):
+            state, count = np.zeros(len(of), np.int32), np.ones(len(of), np.int64)
+            for i, n in enumerate(alive):
+                step = table[state[:n], column[raw[starts[:n] + i]]]
+                count[:n] += step & 3
+                state[:n] = step >> 2
+            found.append(np.bincount(of, count - (state == 0), len(texts)))
+        return np.array(found)
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Language with the cheapest phrases for each text, and 1 minus its cost over the runner-up's.
 
         ``und`` with score 0 for null, for texts without letters, and if there is no language.
         """
-        words = [w for x in _LETTERS.findall(text.lower()) for w in ([x] if x.isalpha() else _letters_only(x))] if text else []
-        if not words or not self.languages:
-            return "und", 0.0
-        memo = self.memo
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
-        for word in set(words):
-            if word not in memo:
-                memo[word] = tuple(a.phrases(f" {word} ") for a in self.automata)
-        costs = [b * n for b, n in zip(self.bits, map(sum, zip(*map(memo.__getitem__, words))))]
-        best = min(range(len(costs)), key=costs.__getitem__)
-        rest = min((c for i, c in enumerate(costs) if i != best), default=float("inf"))
-        return self.languages[best], 1 - costs[best] / rest
+        words = [normalised(t) for t in texts]
+        if not self.languages or not texts:
+            return [("und", 0.0)] * len(texts)
+        costs = self.phrases([w.encode() for w in words]) * self.bits[:, None]
+        best = costs.argmin(axis=0)
+        ranked = np.sort(costs, axis=0)
+        scores = 1 - ranked[0] / ranked[1] if len(costs) > 1 else np.ones(len(texts))
+        return [(self.languages[i], float(x)) if w != " " else ("und", 0.0) for i, x, w in zip(best, scores, words)]
+
+
+def normalised(text: str | None) -> str:
+    """The text's words in lower case, with a space around each; only letters count."""
+    words = _LETTERS.findall(text.lower()) if text else []
+    return " ".join(["", *[w for x in words for w in ([x] if x.isalpha() else _letters_only(x))], ""]) or " "
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn each language from the most frequent words of a bounded sample of its documents.
+    """Learn each language from a bounded sample of its labelled text.
 
-    The sample holds the ``TRAIN_DOCS`` documents of lowest id hash in each language, with
-    their whole texts; ``TRAIN_WORDS`` of their words come to the driver. Rows without a
-    language or an id are left out.
+    The sample holds ``TRAIN_DOCS`` documents of each language, those of lowest id hash, and
+    ``TRAIN_CHARS`` characters from the start of each, so that no long document crowds out the
+    others. Rows without a language or an id are left out.
     """
     order = F.xxhash64("id")
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     first = Window.partitionBy("lang").orderBy("order")
-    cuts = (rows.where("lang is not null and id is not null").select("lang", order.alias("order"))
+    # Only ids are ranked, and each task hands on no more of them than the sample has.
+    cuts = (rows.where("lang is not null and id is not null and text is not null").select("lang", order.alias("order"))
             .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= TRAIN_DOCS)
             .groupBy("lang").agg(F.max("order").alias("cut")).collect())
     if not cuts:
         return LanguageModel({})
     cut = F.create_map(*[F.lit(x) for row in cuts for x in (row["lang"], row["cut"])])
-    words = (rows.where(order <= cut[F.col("lang")])
-             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-             .groupBy("lang", "word").count())
-    common = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    texts: dict[str, list[str]] = {}
-    for row in words.withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= TRAIN_WORDS).orderBy("lang", "rank").collect():
-        texts.setdefault(row["lang"], []).append(row["word"])
-    return LanguageModel({lang: f" {' '.join(found)} " for lang, found in texts.items()})
+    sample = rows.where(order <= cut[F.col("lang")]).select("lang", order.alias("order"), F.left("text", F.lit(TRAIN_CHARS)).alias("text"))
+    texts: dict[str, str] = {}
+    for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["order"], r["text"] or "")):
+        texts[row["lang"]] = texts.get(row["lang"], "") + normalised(row["text"])
+    return LanguageModel(texts)
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,7 +179,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     @F.arrow_udf(_RESULT)
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t.as_py()) for t in texts]
+        found = [x for at in range(0, len(texts), BATCH) for x in shared.value.predict(texts.slice(at, BATCH).to_pylist())]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 

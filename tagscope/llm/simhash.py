@@ -170,14 +170,15 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``src, dst`` that connect all distinct fingerprints ``fp`` within ``distance`` of each other.
 
     No bucket is cut short: one with more than ``BLOCK`` members is split into blocks, and
-    each two of its blocks meet in a task of their own.
+    each two of its blocks meet in a task of their own. Only such buckets are looked up; all
+    others gather their members at once.
     """
     masks = F.array(*[F.lit(_signed(x)).cast("long") for x in plan_probes(prints, distance)])
     probes = prints.select("fp", F.explode(masks).alias("mask")).withColumn("key", F.col("fp").bitwiseAND(F.col("mask")))
-    sizes = (probes.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    large = (probes.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
              .select("mask", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
-    met = (probes.join(sizes, ["mask", "key"]).withColumn("own", block)
+    met = (probes.join(large, ["mask", "key"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", block)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .groupBy("mask", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
            .agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1))
