@@ -512,3 +512,54 @@ r AS (SELECT DISTINCT post_id, human_label,
 g AS (SELECT human_label, lexicon_label, count(*) AS n_posts FROM r GROUP BY ALL)
 SELECT *, n_posts / sum(n_posts) OVER (PARTITION BY human_label) AS share FROM g
 """
+
+_LOCATED_TIME = _located("posts", "located") + f""",
+stops AS (SELECT DISTINCT name, {_POST_TIME} AS ts, loc FROM located
+          WHERE loc <> 'Not enough information' AND {_POST_TIME} IS NOT NULL)
+"""
+
+AUTHOR_MOVEMENTS = "WITH " + _LOCATED_TIME + """,
+m AS (SELECT name, loc, ts, lag(loc) OVER w AS before, lag(ts) OVER w AS since FROM stops WINDOW w AS (PARTITION BY name ORDER BY ts, loc))
+SELECT before AS from_location, loc AS to_location, count(*) AS n_moves, count(DISTINCT name) AS n_authors,
+       avg(epoch_us(ts) - epoch_us(since)) / 3.6e9 AS avg_hours
+FROM m WHERE before <> loc GROUP BY ALL
+"""
+
+_TIMED_MENTIONS = _KEPT + "," + _located("kept", "kl") + f""",
+timed AS (SELECT *, {_POST_TIME} AS ts FROM kl WHERE {_POST_TIME} IS NOT NULL),
+tm AS (SELECT unnest(tags) AS hashtag, loc AS location, ts, name FROM timed)
+"""
+
+TRENDSETTING_LOCATIONS = "WITH " + _TIMED_MENTIONS + """,
+g AS (SELECT hashtag, location, min(ts) AS first, count(*) AS n FROM tm WHERE location <> 'Not enough information' GROUP BY ALL),
+s AS (SELECT *, min(first) OVER w AS start, n / sum(n) OVER w AS part FROM g
+      WINDOW w AS (PARTITION BY hashtag) QUALIFY count(*) OVER w > 1)
+SELECT location, count(*) AS n_tags, count(*) FILTER (first = start) AS n_led, sum(part) AS expected_led,
+       count(*) FILTER (first = start) / sum(part) AS lead_ratio, avg(epoch_us(first) - epoch_us(start)) / 3.6e9 AS avg_lag_hours
+FROM s GROUP BY location
+"""
+
+LOCAL_EVENTS = "WITH " + _TIMED_MENTIONS + """,
+u AS (SELECT *, date_trunc('hour', ts) AS hour FROM tm WHERE location NOT IN ('Non-USA', 'Not enough information')),
+h AS (SELECT date_diff('hour', min(date_trunc('hour', ts)), max(date_trunc('hour', ts))) + 1 AS h FROM timed),
+c AS (SELECT hashtag, location, hour, count(DISTINCT name) AS n FROM u GROUP BY ALL),
+b AS (SELECT c.*, sum(n) OVER (PARTITION BY hashtag, location) AS total, h FROM c, h QUALIFY n >= 3 AND n * h >= 5 * total),
+r AS (SELECT *, hour - row_number() OVER (PARTITION BY hashtag, location ORDER BY hour) * INTERVAL 1 HOUR AS run FROM b)
+SELECT hashtag, location, min(hour)::TIMESTAMP AS start_hour, max(hour)::TIMESTAMP AS end_hour, count(DISTINCT name) AS n_authors,
+       count(*) AS n_mentions, any_value(total / h) AS usual
+FROM u JOIN r USING (hashtag, location, hour) GROUP BY hashtag, location, run
+"""
+
+BLOCKLIST_CANDIDATES = "WITH " + _KEPT + """,
+f AS (SELECT list_distinct(tags) AS tags, list_has_any(tags, blk.l) AS hit FROM p, blk WHERE len(tags) > 0),
+a AS (SELECT count(*) AS r, count(*) FILTER (hit) AS k FROM f),
+o AS (SELECT unnest(tags) AS hashtag, hit FROM f),
+c AS (SELECT hashtag, count(*) AS n, count(*) FILTER (hit) AS b, any_value(k) AS k, any_value(r) AS r
+      FROM o, a WHERE hashtag NOT IN (SELECT hashtag FROM blocked_tags) GROUP BY hashtag HAVING count(*) FILTER (hit) * any_value(r) > any_value(k) * count(*)),
+s AS (
+  SELECT *, 2 * (b * ln(b / (n * k / r)) + CASE WHEN n > b THEN (n - b) * ln((n - b) / (n * (r - k) / r)) ELSE 0 END
+    + CASE WHEN k > b THEN (k - b) * ln((k - b) / ((r - n) * k / r)) ELSE 0 END
+    + CASE WHEN r - n - k + b > 0 THEN (r - n - k + b) * ln((r - n - k + b) / ((r - n) * (r - k) / r)) ELSE 0 END) AS score FROM c
+)
+SELECT hashtag, n AS n_posts, b AS n_blocked, b / n AS share, score, rank() OVER (ORDER BY score DESC) AS rank FROM s QUALIFY rank <= 40
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import materialize
 from ..functions.ranking import top_k_per_group
+from ..functions.stats import log_likelihood_ratio
 from ..functions.times import post_time
 from ..operators.geo import NOT_ENOUGH, resolve_location
 from ..operators.labels import consensus_labels
@@ -41,11 +42,8 @@ def distinctive_tags(counts: DataFrame, k: int = 10) -> DataFrame:
             .join(counts.groupBy("location").agg(number("l")), "location")
             .withColumn("all", counts.agg(number("all")).scalar()).withColumn("expected", F.col("t") * F.col("l") / F.col("all"))
             .where("n > expected"))
-    # The four cells: this tag or another, in this location or another.
-    cells = [("n", "t", "l"), ("t - n", "t", "all - l"), ("l - n", "all - t", "l"), ("all - t - l + n", "all - t", "all - l")]
-    parts = [f"IF({o} = 0, 0D, ({o}) * ln(({o}) / (({row}) * ({column}) / all)))" for o, row, column in cells]
-    scored = rows.withColumn("score", F.expr(f"2 * ({' + '.join(parts)})"))
-    return top_k_per_group(scored, ["location"], "score", k).select("location", "hashtag", "n", "expected", "score", "rank")
+    score = log_likelihood_ratio(F.col("n"), F.col("t"), F.col("l"), F.col("all"))
+    return top_k_per_group(rows.withColumn("score", score), ["location"], "score", k).select("location", "hashtag", "n", "expected", "score", "rank")
 
 
 def inferred_post_locations(spark: SparkSession, root: str) -> DataFrame:
