@@ -27,7 +27,7 @@ SPACE = "▁"
 #: Latin letters, spelt out so that every regular expression engine agrees on them.
 _LETTER = "A-Za-z\u00c0-\u024f"
 #: Text that documents encoded together hold, about: their distinct units fit in a task's memory.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 6_000_000
 #: Documents whose piece ids leave a task at once.
 BATCH_DOCS = 500
 #: Units up to this length keep their boundaries as the bits of one number.
@@ -106,16 +106,8 @@ def long_path(unit: str, ranks: dict[str, int]) -> list[int]:
     return [i for i in range(size) if after[i]] + [size]
 
 
-def _long_paths(model: PieceModel):
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def apply(units: pa.Array) -> pa.Array:
-        ranks = {piece: rank for rank, piece in enumerate(model.ranked)}
-        return pa.array([long_path(u.as_py(), ranks) for u in units], pa.list_(pa.int32()))
-    return apply
-
-
 def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
-    """Boundaries ``path`` of the pieces of each ``unit`` and its bucket ``home``; units without a merge are left out.
+    """Boundaries ``path`` of the pieces of each ``unit`` and its bucket ``home``; units without a merge or over ``SHORT`` characters are left out.
 
     The lattice: every substring up to the longest piece's length that is a piece. The piece
     table has the size of a vocabulary, so it is broadcast, and units stay in their buckets.
@@ -124,14 +116,13 @@ def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
     table = F.broadcast(spark.createDataFrame(list(enumerate(model.ranked)), "rank long, piece string"))
     longest = max(map(len, model.ranked), default=1)
     # Grouping by a number first spares comparing the units themselves.
-    long = units.where(F.length("unit") > SHORT).select("home", "unit", _long_paths(model)("unit").alias("path"))
     spans = (units.where(F.length("unit").between(2, SHORT)).withColumn("place", F.monotonically_increasing_id())
              .select("*", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
     edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start").cast("long") * (1 << _BITS) + F.col("start") + F.col("n")
     return (spans.join(table, "piece").groupBy("place", "home", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-            .select("home", "unit", _path(F.col("unit"), F.col("edges")).alias("path")).union(long))
+            .select("home", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
 
 
 @F.arrow_udf(BinaryType())
@@ -168,7 +159,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     packs = rows.groupBy("part").applyInArrow(_splitter(model, groups), "bucket int, pack map<int, string>").repartition(tasks, "bucket")
     units = packs.select(F.col("bucket").alias("home"), F.explode(F.split(F.element_at(F.map_values("pack"), 1), " ")).alias("unit")).distinct()
     cut = (packs.groupBy("bucket").cogroup(unit_paths(units, model).groupBy("home"))
-           .applyInArrow(_cut_units, "of int, units string"))
+           .applyInArrow(_unit_cutter(model), "of int, units string"))
     return (rows.groupBy("part").cogroup(cut.groupBy("of"))
             .applyInArrow(_assembler(model), StructType([
                 StructField("doc_id", docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType()))])))
@@ -189,18 +180,37 @@ def _splitter(model: PieceModel, buckets: int):
     return split
 
 
-def _cut_units(packs: pa.Table, paths: pa.Table) -> pa.Table:
-    """Send each group its units with a space between pieces and two between units; those without a merge are left out."""
-    cut = {}
-    for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
-        for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            cut[unit] = " ".join([unit[a:b] for a, b in zip(path, path[1:])])
-    of, units = [], []
-    for pack in packs.column("pack"):
-        for part, names in pack.as_py():
-            of.append(part)
-            units.append("  ".join([cut[unit] for unit in names.split(" ") if unit in cut]))
-    return pa.table({"of": pa.array(of, pa.int32()), "units": pa.array(units, pa.string())})
+class _Cuts(dict):
+    """Units with a space between their pieces; those over ``SHORT`` characters are cut when they are met."""
+
+    def __init__(self, model: PieceModel):
+        super().__init__()
+        self.ranked, self.ranks = model.ranked, None
+
+    def add(self, unit: str, path: list[int]) -> None:
+        self[unit] = " ".join([unit[a:b] for a, b in zip(path, path[1:])])
+
+    def find(self, unit: str) -> str | None:
+        if len(unit) > SHORT and unit not in self:
+            self.ranks = self.ranks or {piece: rank for rank, piece in enumerate(self.ranked)}
+            self.add(unit, long_path(unit, self.ranks))
+        return self.get(unit)
+
+
+def _unit_cutter(model: PieceModel):
+    def cut_units(packs: pa.Table, paths: pa.Table) -> pa.Table:
+        """Send each group its units, cut, with two spaces between them; those without a merge are left out."""
+        cuts = _Cuts(model)
+        for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
+            for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                cuts.add(unit, path)
+        of, units = [], []
+        for pack in packs.column("pack"):
+            for part, names in pack.as_py():
+                of.append(part)
+                units.append("  ".join(filter(None, map(cuts.find, names.split(" ")))))
+        return pa.table({"of": pa.array(of, pa.int32()), "units": pa.array(units, pa.string())})
+    return cut_units
 
 
 class _Units(dict):

@@ -196,3 +196,11 @@ def test_chat_repairs_cost_least():
 
 def price(role, to):
     return 0 if role == to else (chat.RELABEL if role else chat.GUESS) + (to == chat.SYSTEM)
+
+
+def test_long_units_in_documents(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library = pieces.PieceModel.load(path), SentencePieceProcessor(model_file=path)
+    texts = {1: "12-34." * 9000, 2: "a " + "=" * 61 + " b", 3: "今天天气很好" * 20, 4: "short 12-34.", 5: None}
+    found = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), model).collect()
+    assert {r.doc_id: list(r.piece_ids) for r in found} == {i: library.encode(t or "") for i, t in texts.items()}
