@@ -117,7 +117,8 @@ def plan_probes(prints: DataFrame, distance: int) -> list[int]:
     A group with threshold t gives a mask for each choice of t of its bits to ignore. The
     number of groups and the thresholds follow from the fingerprints' own counts: probes
     to send, and candidates, which are the pairs that are equal on a whole group, at most
-    doubled by each ignored bit.
+    doubled by each ignored bit. Both count as the rows that move for them: a fingerprint
+    meets ``BLOCK`` others in one row.
     """
     if distance == 0:
         return [_mask(range(BITS))]
@@ -132,7 +133,7 @@ def plan_probes(prints: DataFrame, distance: int) -> list[int]:
     options = []
     for split in splits:
         total = distance - len(split) + 1
-        costs = [[comb(len(g), t) * (n + 2 ** t * pairs.get(_signed(_mask(g)), 0.0)) for t in range(total + len(split))]
+        costs = [[comb(len(g), t) * (n + 2 ** t * 2 * pairs.get(_signed(_mask(g)), 0.0) / BLOCK) for t in range(total + len(split))]
                  for g in split]
         options.append((*allocate(costs, total), split))
     _, thresholds, split = min(options, key=lambda o: o[0])
