@@ -43,19 +43,21 @@ def approx_top_hashtags(spark: SparkSession, root: str, k: int = 40) -> DataFram
 def approx_tag_author_reach(spark: SparkSession, root: str) -> DataFrame:
     """Exact occurrences and estimated distinct authors per tag.
 
-    Distinct authors come from a HyperLogLog++ sketch per tag; tags whose
-    estimate is small are recounted exactly, which keeps small counts exact.
+    Mentions are counted first. Only tags with more than EXACT_BELOW of them get a
+    HyperLogLog++ sketch, so the many rare tags never carry one; all others, and those
+    with a small estimate, have their authors counted exactly.
     """
     t = Tables(spark, root)
     occ = P.tag_occurrences(P.kept_posts(t.posts, t.blocked_tags), "name")
-    est = materialize(occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"),
-                                                 F.approx_count_distinct("name", DISTINCT_RSD).alias("est")))
-    small = est.where(F.col("est") <= EXACT_BELOW).select("hashtag")
-    exact = (occ.where(F.col("name").isNotNull())
-             .join(broadcast_if_small(small), "hashtag", "left_semi")
+    counts = materialize(occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")))
+    frequent = counts.where(F.col("n") > EXACT_BELOW).select("hashtag")
+    sketched = (occ.join(broadcast_if_small(frequent), "hashtag", "left_semi")
+                .groupBy("hashtag").agg(F.approx_count_distinct("name", DISTINCT_RSD).alias("est")))
+    many = materialize(sketched.where(F.col("est") > EXACT_BELOW))
+    exact = (occ.where(F.col("name").isNotNull()).join(broadcast_if_small(many), "hashtag", "left_anti")
              .select("hashtag", "name").distinct()
              .groupBy("hashtag").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "hashtag", "left")
+    return (counts.join(many, "hashtag", "left").join(exact, "hashtag", "left")
             .select("hashtag", "n", F.greatest(F.coalesce("exact", "est"), F.lit(1)).cast("long").alias("n_authors_est")))
 
 

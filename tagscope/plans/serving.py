@@ -19,12 +19,19 @@ SCORE_ORDER = ["run_id", "score_file", "line_no"]
 KEYS = ["hashtag", "location"]
 
 
+def _score_lines_by_fit(t: Tables, out: str) -> DataFrame:
+    """All score lines, parsed in one pass and stored by whether they fit: scores in one part, rejects in the other."""
+    parsed = S.parse_score_lines(t.score_lines)
+    if not is_complete(t.spark, f"{out}/lines"):
+        write_stage(parsed, f"{out}/lines", ["fits"])
+    return t.spark.read.schema(parsed.schema).parquet(f"{out}/lines")
+
+
 def import_score_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed score rows of the scorer lines, with rejected lines written aside."""
     t = Tables(spark, root)
     out = t.folder("import_score_lines", ["score_lines"])
-    staged(spark, f"{out}/rejects", lambda: S.rejected_score_lines(t.score_lines))
-    return staged(spark, f"{out}/scores", lambda: S.import_score_lines(t.score_lines))
+    return S.parsed_scores(_score_lines_by_fit(t, out))
 
 
 def sanitize_report_text(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +54,8 @@ def publish_serving_report(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the newest imported scores into the serving table as a new snapshot."""
     t = Tables(spark, root)
     out = t.folder("publish_serving_report", ["score_lines", "report_current"])
-    staged(spark, f"{out}/rejects", lambda: S.rejected_score_lines(t.score_lines))
-    updates = latest_per_key(sanitize_keys(S.import_score_lines(t.score_lines)).drop("raw_hashtag", "raw_location"),
+    scores = S.parsed_scores(_score_lines_by_fit(t, out))
+    updates = latest_per_key(sanitize_keys(scores).drop("raw_hashtag", "raw_location"),
                              KEYS, SCORE_ORDER)
     new_rows = serving_text_from_scores(updates)
     table = f"{out}/serving_report"

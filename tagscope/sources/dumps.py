@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.columns import evaluate_once
+from ..functions.columns import evaluate_once, materialize
 from ..functions.times import hour_start, post_time
 
 # JSON types each known field may hold (besides missing or null).
@@ -113,21 +113,25 @@ def dump_line_audit(post_lines: DataFrame) -> DataFrame:
     """Per dump file: lines, blank, valid, rejected, and lines already seen in an earlier file.
 
     A line is seen before when its exact text occurs in a file that sorts earlier.
-    The first file of every text comes from one aggregation by raw text (partially
-    merged per task, no parsing needed), then joins back on the text; a very
-    common text is a skewed join key that adaptive execution splits.
+    Lines are parsed and digested in one pass; only file, digest and status move on. Equal
+    lines of a file are counted together first, so a very common line is one row a file.
     """
-    c = classify_lines(post_lines).select("dump_file", "line", "status")
-    first_file = (post_lines.where(F.col("line").isNotNull() & ~F.col("line").rlike(BLANK))
-                  .groupBy("line").agg(F.min("dump_file").alias("__first")))
-    joined = c.join(first_file, "line", "left")
-    return (joined.groupBy("dump_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("status") == "blank").alias("n_blank"),
-        F.count_if(F.col("status") == "valid").alias("n_valid"),
-        F.count_if(F.col("status").isin("not_json", "bad_type")).alias("n_rejected"),
-        F.count_if((F.col("status") != "blank") & (F.col("__first") < F.col("dump_file"))).alias("n_seen_before"),
-    ))
+    lines = (classify_lines(post_lines)
+             .select("dump_file", "status", F.when(F.col("status") != "blank", F.unhex(F.sha2("line", 256))).alias("digest"))
+             .groupBy("dump_file", "status", "digest").agg(F.count(F.lit(1)).alias("n")))
+    lines = materialize(lines)
+    first_file = lines.where("digest is not null").groupBy("digest").agg(F.min("dump_file").alias("first_file"))
+    joined = lines.join(first_file, "digest", "left")
+
+    def total(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(0))
+
+    return joined.groupBy("dump_file").agg(
+        F.sum("n").alias("n_lines"),
+        total(F.col("status") == "blank").alias("n_blank"),
+        total(F.col("status") == "valid").alias("n_valid"),
+        total(F.col("status").isin("not_json", "bad_type")).alias("n_rejected"),
+        total(F.coalesce(F.col("first_file") < F.col("dump_file"), F.lit(False))).alias("n_seen_before"))
 
 
 DUMP_HOUR = r"(?:^|/)dumps/(\d{4})-(\d{2})-(\d{2})/(\d{2})/"

@@ -97,22 +97,26 @@ _OUT = ["hashtag", "location", "sentiment_label", "sentiment_score", "obscenity_
 
 
 def parse_score_lines(score_lines: DataFrame) -> DataFrame:
-    """Add ``__ok`` and the parsed columns to every score line, parsing each line once."""
+    """Every score line once: ``fits``, the parsed columns, and the text of lines that fit neither form."""
     line = F.coalesce(F.col("line"), F.lit(""))
     is_tuple = line.startswith("(")
     t, j = _parse_tuple(line), _parse_json(line)
     cols = {name: F.when(is_tuple, a).otherwise(b) for a, b, name in zip(t[1:], j[1:], _OUT)}
-    ok = F.coalesce(F.when(is_tuple, t[0]).otherwise(j[0]), F.lit(False))
-    return evaluate_once(score_lines, __ok=ok, **cols)
+    fits = F.coalesce(F.when(is_tuple, t[0]).otherwise(j[0]), F.lit(False))
+    parsed = evaluate_once(score_lines, fits=fits, **cols)
+    return parsed.select("run_id", "score_file", "line_no", F.when(~F.col("fits"), F.col("line")).alias("line"), *_OUT, "fits")
+
+
+def parsed_scores(parsed: DataFrame) -> DataFrame:
+    """The typed score rows among ``parse_score_lines``."""
+    return parsed.where("fits").select("run_id", "score_file", "line_no", *_OUT)
 
 
 def import_score_lines(score_lines: DataFrame) -> DataFrame:
     """Typed score rows of the lines that fit either form."""
-    p = parse_score_lines(score_lines)
-    return p.where("__ok").select("run_id", "score_file", "line_no", *_OUT)
+    return parsed_scores(parse_score_lines(score_lines))
 
 
 def rejected_score_lines(score_lines: DataFrame) -> DataFrame:
     """Lines that fit neither form, with file, line number and text."""
-    p = parse_score_lines(score_lines)
-    return p.where(~F.col("__ok")).select("run_id", "score_file", "line_no", "line")
+    return parse_score_lines(score_lines).where("not fits").select("run_id", "score_file", "line_no", "line")

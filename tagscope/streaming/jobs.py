@@ -98,9 +98,9 @@ def report_stream(spark: SparkSession, source: str, pattern: str, out: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = S.parse_score_lines(batch)
-        write_batch_snapshot(parsed.where(~F.col("__ok")).select("run_id", "score_file", "line_no", "line"),
+        write_batch_snapshot(parsed.where("not fits").select("run_id", "score_file", "line_no", "line"),
                              f"{out}/rejects", batch_id)
-        rows = parsed.where("__ok").select(*_REPORT_COLS)
+        rows = parsed.where("fits").select(*_REPORT_COLS)
         base = previous_snapshot(spark, f"{out}/report", batch_id)
         if base is not None:
             rows = base.select(*_REPORT_COLS).unionByName(rows)

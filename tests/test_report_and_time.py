@@ -1,12 +1,16 @@
 """Report upserts, time parsing and near-duplicate grouping."""
 
 import datetime as dt
+import itertools
+import random
+import re
+from collections import Counter
 
 import pytest
 
-
 from tagscope import schemas
 from tagscope.functions.times import post_time
+from tagscope.operators.quality import near_duplicate_messages
 from tagscope.operators.report import latest_per_key, upsert_snapshot
 from tagscope.sources.storage import latest_snapshot
 from tagscope.plans import quality
@@ -79,3 +83,42 @@ def test_near_duplicates_group_templated_posts(spark, scratch):
     got = {r.post_id: (r.group_id, r.group_size) for r in quality.near_duplicate_messages(spark, folder).collect()}
     assert got[1] == got[2] == got[3] == got[5] == (1, 4)
     assert 4 not in got
+
+
+def test_near_duplicates_match_comparing_all_pairs(spark):
+    # Made-up posts: a few wordings with up to three words left out, put in, changed or moved.
+    draw = random.Random(11)
+    pool = "rain tea sun late bus city song river".split()
+    bases = [draw.choices(pool, k=draw.randint(3, 14)) for _ in range(25)]
+    texts = []
+    for _ in range(160):
+        words = list(draw.choice(bases))
+        for _ in range(draw.randint(0, 3)):
+            if draw.random() < 0.6 and words:
+                words.pop(draw.randrange(len(words)))
+            if draw.random() < 0.6:
+                words.insert(draw.randint(0, len(words)), draw.choice(pool))
+        texts.append(" ".join(words + draw.choice([[], ["@ann_1"], ["17"], ["18"], ["https://t.example/a"]])))
+    texts += [None, "", " \n", "!!", "!!", "RT @x " + texts[0].upper()]
+    posts = spark.createDataFrame(list(enumerate(texts)) + [(3, texts[3])], "post_id long, message string")
+
+    def wording(text):
+        words = re.findall(r"[a-z0-9']+", re.sub(r"^rt @\w+|https?://\S+|@\w+", " ", text))
+        words = ["0" if w.isdigit() else w for w in words]
+        return words if len(set(words)) >= 5 else None
+
+    def shorter(words):
+        return {tuple(words)} | {tuple(words[:i] + words[i + 1:]) for i in range(len(words))}
+
+    clean = {i: " ".join(t.lower().split()) for i, t in enumerate(texts) if t and t.strip()}
+    group = {i: i for i in clean}
+    for a, b in itertools.combinations(clean, 2):
+        x, y = wording(clean[a]), wording(clean[b])
+        if clean[a] == clean[b] or x and y and shorter(x) & shorter(y):
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    sizes = Counter(group.values())
+    expected = {i: (g, sizes[g], clean[i]) for i, g in group.items() if sizes[g] > 1}
+    rows = near_duplicate_messages(posts).collect()
+    assert len(rows) == len(expected) and len(set(sizes.values())) > 2
+    assert {r.post_id: (r.group_id, r.group_size, r.message) for r in rows} == expected
