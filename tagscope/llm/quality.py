@@ -147,7 +147,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
 
 def keep_good(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
               label_col: str = "quality", threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text scores ``threshold`` or more; the texts stay where they are."""
+    """The rows of ``docs``, with all columns, whose text scores ``threshold`` or more; the texts stay where they are.
+
+    Null and empty texts are judged like any other, and repeated rows stay or go together.
+    An empty table gives an empty result.
+    """
     rows = docs.select(F.col(id_col).alias("doc_id"), document_statistics(text_col).alias("features"))
     model = fit(rows, labels, learn_from, id_col, label_col)
     return docs.where(quality_score(model, document_statistics(text_col)) >= threshold)
