@@ -10,7 +10,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ..session import checkpoint_root
 
@@ -71,7 +71,7 @@ def repair(roles: list[int], entry: int, leave: int) -> list[tuple[int, str, tup
 
 
 def route(parts: list[list[int]]) -> list[int]:
-    """States between the parts of a conversation, from the parts' costs; any role may end it."""
+    """States between the spans of a conversation, from the spans' costs; any role may end it."""
     best, back = [0, FAR, FAR, FAR], []
     for cost in parts:
         choice = [min(range(4), key=lambda m: (best[m] + cost[4 * m + b], m)) for b in range(4)]
@@ -99,25 +99,44 @@ def render(edits: list[tuple[int, str, tuple[int, ...]]], texts: list[str]) -> s
     return "".join(out)
 
 
-_PART = StructType([StructField("conv_id", LongType()), StructField("first", LongType()), StructField("at", LongType()),
-                    StructField("roles", ArrayType(IntegerType())), StructField("texts", ArrayType(StringType())),
-                    StructField("costs", ArrayType(IntegerType()))])
+def extended(total: list[int], cost: list[int]) -> tuple[list[int], list[int]]:
+    """Add a part to the costs ``total`` of the parts before it.
+
+    Also gives the state between them on the cheapest way from each state to each other.
+    """
+    between = [min(range(4), key=lambda m: (total[4 * a + m] + cost[4 * m + b], m)) for a in range(4) for b in range(4)]
+    return [min(total[i // 4 * 4 + m] + cost[4 * m + i % 4], FAR) for i, m in enumerate(between)], between
+
+
+_UNMOVED = [0 if a == b else FAR for a in range(4) for b in range(4)]
+_ARROW_PART = pa.schema([("conv_id", pa.int64()), ("first", pa.int64()), ("span", pa.int64()), ("at", pa.int64()), ("roles", pa.list_(pa.int32())),
+                         ("texts", pa.list_(pa.string())), ("total", pa.list_(pa.int32())), ("between", pa.list_(pa.int32()))])
+_PART = "conv_id long, first long, span long, at long, roles array<int>, texts array<string>, total array<int>, between array<int>"
+_PLACED = "first long, at long, part long, entry int, leave int"
 _SHOWN = StructType([StructField("rendered", StringType()), StructField("n_turns", IntegerType()), StructField("cost", IntegerType())])
 
 
 def _parts(batches):
-    """Cut sorted turns into parts of one conversation and ``PART_TURNS`` turns at most."""
-    conv, roles, texts, at = None, [], [], 0
+    """Cut sorted turns into parts of one conversation and ``PART_TURNS`` turns at most.
+
+    The parts of a conversation in one task are a span, named by its first part's number.
+    """
+    conv, roles, texts, at, span, total = None, [], [], 0, 0, _UNMOVED
 
     def part():
-        return pa.RecordBatch.from_pylist([{"conv_id": conv, "first": 0, "at": at, "roles": roles, "texts": texts, "costs": costs(roles)}],
-                                          schema=_ARROW_PART)
+        nonlocal total
+        total, between = extended(total, costs(roles))
+        return pa.RecordBatch.from_pylist([{"conv_id": conv, "first": 0, "span": span, "at": at, "roles": roles, "texts": texts,
+                                            "total": total, "between": between}], schema=_ARROW_PART)
     ready = []
     for batch in batches:
         for key, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
-            if roles and (key != conv or key is None or len(roles) == PART_TURNS):
+            other = key != conv or key is None
+            if roles and (other or len(roles) == PART_TURNS):
                 ready.append(part())
                 at, roles, texts = at + 1, [], []
+                if other:
+                    span, total = at, _UNMOVED
             conv = key
             roles.append(ROLES.get((role or "").strip().lower(), 0))
             texts.append(text or "")
@@ -128,8 +147,20 @@ def _parts(batches):
         yield part()
 
 
-_ARROW_PART = pa.schema([("conv_id", pa.int64()), ("first", pa.int64()), ("at", pa.int64()), ("roles", pa.list_(pa.int32())),
-                         ("texts", pa.list_(pa.string())), ("costs", pa.list_(pa.int32()))])
+def _placed(batches):
+    """States before and after each part, from the last part of a span to its first."""
+    current = state = None
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            if (row["first"], row["span"]) != current:
+                current, state = (row["first"], row["span"]), row["leave"]
+            before = row["between"][4 * row["entry"] + state]
+            found.append((row["first"], row["at"], row["before"] + row["at"] - row["span"], before, state))
+            state = before
+        if found:
+            columns = zip(("first", "at", "part", "entry", "leave"), zip(*found), (pa.int64(),) * 3 + (pa.int32(),) * 2)
+            yield pa.RecordBatch.from_pydict({name: pa.array(values, kind) for name, values, kind in columns})
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -169,14 +200,17 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
                         F.col(role_col).alias("role"), F.col(text_col).alias("text"), own.alias("own")).distinct()
     parts = (rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_parts, _PART)
              .withColumn("first", F.spark_partition_id().cast("long")).checkpoint())
-    # A turn without a conversation has nothing to be routed with but itself.
-    key = F.when(F.col("conv_id").isNull(), F.concat_ws(":", "first", "at")).otherwise(F.col("conv_id").cast("string"))
-    routes = (parts.groupBy(key.alias("key"), F.col("conv_id").isNull().alias("lone"))
-              .agg(F.sort_array(F.collect_list(F.struct("first", "at", "costs"))).alias("parts"))
-              .select("key", "lone", "parts", _routes(F.col("parts.costs")).alias("states"))
-              .select("key", "lone", "states", F.posexplode("parts").alias("part", "found"))
-              .select("key", "lone", "part", F.col("found.first").alias("first"), F.col("found.at").alias("at"),
-                      F.get("states", F.col("part")).alias("entry"), F.get("states", F.col("part") + 1).alias("leave")))
-    return (parts.join(routes.drop("key", "lone"), ["first", "at"])
-            .select("conv_id", "part", _render("roles", "texts", "entry", "leave").alias("shown"))
+    # A conversation has one span for each task that held some of it, so few meet here. A turn
+    # without a conversation has nothing to be routed with but itself.
+    spans = parts.groupBy("conv_id", "first", "span").agg(F.max_by("total", "at").alias("total"), F.count(F.lit(1)).alias("n"))
+    key = F.when(F.col("conv_id").isNull(), F.struct("first", "span"))
+    ordered = F.sort_array(F.collect_list(F.struct("first", "span", "total", "n")))
+    routes = (spans.groupBy("conv_id", key.alias("lone")).agg(ordered.alias("spans"))
+              .select("spans", _routes(F.col("spans.total")).alias("states"), F.posexplode("spans").alias("i", "found"))
+              .select("found.first", "found.span", F.get("states", F.col("i")).alias("entry"), F.get("states", F.col("i") + 1).alias("leave"),
+                      F.aggregate(F.slice("spans", F.lit(1), F.col("i")), F.lit(0).cast("long"), lambda n, x: n + x["n"]).alias("before")))
+    placed = (parts.select("first", "span", "at", "between").join(routes, ["first", "span"])
+              .repartition("first").sortWithinPartitions("first", "span", F.desc("at")).mapInArrow(_placed, _PLACED))
+    return (parts.join(placed, ["first", "at"])
+            .select("conv_id", F.col("part").cast("int").alias("part"), _render("roles", "texts", "entry", "leave").alias("shown"))
             .select("conv_id", "part", "shown.n_turns", "shown.cost", "shown.rendered"))

@@ -9,7 +9,7 @@ from ..session import checkpoint_root
 from .text import lower_ascii
 
 #: A chunk ends after the first sentence or line end beyond 1,000 characters, or at 8,000.
-#: Its end depends on the text around it alone, so equal passages give equal chunks.
+#: Equal texts give equal chunks. After an edit, two texts share chunks again from where both end one.
 CHUNK = r"(?s).{1000,8000}?[.!?\n](?=\s)|.{1,8000}"
 
 

@@ -54,16 +54,16 @@ def document_statistics(texts: pa.Array) -> pa.Array:
 
 @dataclass
 class Discriminant:
-    """Class means, Cholesky factors of the shrunk covariances, and log priors with half log determinants."""
+    """Class means, inverted Cholesky factors of the shrunk covariances, and log priors with half log determinants."""
 
     means: np.ndarray
-    factors: np.ndarray
+    whitening: np.ndarray
     offsets: np.ndarray
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Probability of class 1 for each row of ``x``."""
-        log_density = [offset - 0.5 * (np.linalg.solve(factor, (x - mean).T) ** 2).sum(axis=0)
-                       for mean, factor, offset in zip(self.means, self.factors, self.offsets)]
+        log_density = [offset - 0.5 * (((x - mean) @ whiten.T) ** 2).sum(axis=1)
+                       for mean, whiten, offset in zip(self.means, self.whitening, self.offsets)]
         return 1 / (1 + np.exp(np.clip(log_density[0] - log_density[1], -700, 700)))
 
 
@@ -77,7 +77,7 @@ def discriminant(counts: np.ndarray, sums: np.ndarray, products: np.ndarray, shr
     n = counts.sum()
     centre = sums.sum(axis=0) / max(n, 1)
     pooled = products.sum(axis=0) / max(n, 1) - np.outer(centre, centre) + 1e-6 * np.eye(d)
-    means, factors, offsets = [], [], []
+    means, whitening, offsets = [], [], []
     for k in range(2):
         mean = sums[k] / counts[k] if counts[k] else centre
         scatter = products[k] - counts[k] * np.outer(mean, mean)
@@ -85,9 +85,9 @@ def discriminant(counts: np.ndarray, sums: np.ndarray, products: np.ndarray, shr
         cov = (1 - shrinkage) * cov + shrinkage * np.diag(np.diag(cov)) + 1e-4 * np.eye(d)
         factor = np.linalg.cholesky(cov)
         means.append(mean)
-        factors.append(factor)
+        whitening.append(np.linalg.inv(factor))
         offsets.append(np.log((counts[k] + 1) / (n + 2)) - np.log(np.diag(factor)).sum())
-    return Discriminant(np.array(means), np.array(factors), np.array(offsets))
+    return Discriminant(np.array(means), np.array(whitening), np.array(offsets))
 
 
 def train(labelled: DataFrame) -> Discriminant:
