@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import TOKEN_PATTERN
+from ..session import checkpoint_root
 
 LABELS = ["negative", "neutral", "positive"]
 
@@ -63,8 +64,10 @@ def train_sentiment(posts: DataFrame, labels: DataFrame, p_value: float = 0.001,
     ``fallback_words`` highest-scoring words are used. Each class is weighted
     inversely to its frequency in a multinomial logistic regression.
     """
-    target = consensus_labels(labels).where(F.col("label").isNotNull() & ~held_out()).select("post_id", "label")
-    train = target.join(post_texts(posts), "post_id")
+    checkpoint_root(posts.sparkSession)
+    target = consensus_labels(labels).where(F.col("label").isNotNull() & ~held_out()).select("post_id", "label").checkpoint()
+    # Only labelled posts are grouped, once for all steps of the fit.
+    train = target.join(post_texts(posts.join(target, "post_id", "left_semi")), "post_id").checkpoint()
     freq = train.groupBy("label").agg(F.count(F.lit(1)).alias("c"))
     total = train.count()
     n_classes = freq.count()
