@@ -33,6 +33,15 @@ def attention(posts: DataFrame) -> DataFrame:
     return given.groupBy("src", "dst").agg(F.count("post_id").alias("n"))
 
 
+def next_values(start: DataFrame, shares: DataFrame, x: DataFrame) -> DataFrame:
+    """``start(author, x)`` plus what each author receives from ``x(author, x)`` along ``shares(src, dst, share)``.
+
+    Values are never broadcast: that would bring all of them to the driver in every step.
+    """
+    passed = shares.join(x.hint("shuffle_hash"), shares.src == x.author).select(F.col("dst").alias("author"), (F.col("x") * F.col("share")).alias("x"))
+    return start.union(passed).groupBy("author").agg(F.sum("x").alias("x"))
+
+
 def influence(authors: DataFrame, links: DataFrame) -> DataFrame:
     """Damped share of attention of each of the distinct ``authors(author)``, given ``links(src, dst, n)``.
 
@@ -52,8 +61,7 @@ def influence(authors: DataFrame, links: DataFrame) -> DataFrame:
     x, total = start, None
     while True:
         for _ in range(STEPS):
-            passed = among.join(x, among.src == x.author).select(F.col("dst").alias("author"), (F.col("x") * F.col("share")).alias("x"))
-            x = start.union(passed).groupBy("author").agg(F.sum("x").alias("x"))
+            x = next_values(start, among, x)
         x = materialize(x)
         before, total = total, x.agg(F.sum("x")).first()[0]
         if total is None or before is not None and total - before <= TOLERANCE * total:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tagscope.plans.influence import attention, influential_authors
+from tagscope.plans.influence import attention, influential_authors, next_values
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -50,3 +50,11 @@ def test_no_posts_and_no_attention(spark, scratch):
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/posts.parquet")
     assert influential_authors(spark, f"{scratch}/none").collect() == []
     assert sorted(map(tuple, influential_authors(spark, f"{scratch}/silent").collect())) == [("a", 0.5, 0, 0), ("b", 0.5, 0, 0)]
+
+
+def test_a_step_brings_no_values_to_the_driver(spark):
+    start = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "author string, x double")
+    shares = spark.createDataFrame([("a", "b", 0.5), ("b", "a", 0.25)], "src string, dst string, share double")
+    after = next_values(start, shares, start)
+    assert sorted(map(tuple, after.collect())) == [("a", 1.25), ("b", 1.5)]
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
