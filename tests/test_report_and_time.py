@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagscope import schemas
 from tagscope.functions.times import post_time
-from tagscope.operators.quality import near_duplicate_messages
+from tagscope.operators.quality import near_duplicate_messages, shortened_keys
 from tagscope.operators.report import latest_per_key, upsert_snapshot
 from tagscope.sources.storage import latest_snapshot
 from tagscope.plans import quality
@@ -122,3 +123,13 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     rows = near_duplicate_messages(posts).collect()
     assert len(rows) == len(expected) and len(set(sizes.values())) > 2
     assert {r.post_id: (r.group_id, r.group_size, r.message) for r in rows} == expected
+
+
+def test_shortened_keys_are_equal_for_equal_sequences_only(spark):
+    # Arrays longer than the parts that they are worked on in, some a single item apart.
+    long = [i % 7 for i in range(75)]
+    arrays = [long, long[:40] + long[41:], long[1:] + [3], [5] + long[:-1], long[:33], long[:32], [1], [1, 1], []]
+    rows = spark.createDataFrame([(a,) for a in arrays], "words array<long>").select("words", shortened_keys(F.col("words"), 0).alias("keys")).collect()
+    found = [(tuple(r.words[:i] + r.words[i + 1:]), key) for r in rows for i, key in enumerate(r.keys)]
+    assert all(len(r.keys) == len(r.words) + 1 for r in rows)
+    assert len({a for a, _ in found}) == len({key for _, key in found}) == len(set(found)) < len(found)
