@@ -2,7 +2,7 @@
 
 Texts are cut where no piece can reach across, into short units; each distinct unit of the
 corpus is encoded once. Its substrings are joined with the piece table, and
-the matches, grouped by unit, form a lattice that Spark's ``aggregate`` folds into the path
+the matches form a lattice that is folded, for all units of a bucket at once, into the path
 that the model takes: for byte-pair models, the best-ranked merge first. The few units over
 ``SHORT`` characters build and fold the same lattice inside a task, in linear memory.
 """
@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -34,6 +37,9 @@ BATCH_DOCS = 500
 SHORT = 60
 # Bits of a place in a short unit.
 _BITS = 20
+#: Pattern of units for models with pieces that reach across words.
+WHOLE = r"(?s).+"
+_SPACED = re.compile(r" ( *[^ ]+| *$)")
 
 
 @dataclass(frozen=True)
@@ -67,35 +73,39 @@ class PieceModel:
 
         inner = [(a, b) for p in self.ranked for a, b in zip(p, p[1:])]
         if any(b == SPACE and a != SPACE for a, b in inner):
-            return r"(?s).+"
+            return WHOLE
         if any(a != SPACE and letter(a) != letter(b) for a, b in inner):
             return rf"(?s){SPACE}*[^{SPACE}]+|{SPACE}+"
         return rf"(?s){SPACE}*(?:[{_LETTER}]+|[^{_LETTER}{SPACE}]+)|{SPACE}+"
 
 
-def _path(unit: Column, edges: Column) -> Column:
-    """Apply merges, sorted by rank and place; return the merged spans by place.
+def short_paths(edges: pa.Table) -> Iterator[tuple[str, list[int]]]:
+    """Each ``unit`` of a lattice and its merged spans by place, for units up to ``SHORT`` characters.
 
-    An edge merges two neighbours if both of its ends and exactly one place between them
-    are boundaries at its turn. Edges hold rank, start and end in one number.
+    An edge merges two neighbours if both of its ends and exactly one place between them are
+    boundaries at its turn. All units take their turns together, each its best-ranked edge first.
     """
-    low = (1 << _BITS) - 1
-    start = lambda e: F.shiftright(e, _BITS).bitwiseAND(F.lit(low)).cast("int")
-    end = lambda e: e.bitwiseAND(F.lit(low)).cast("int")
-    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at)
-
-    def merge(bounds: Column, e: Column) -> Column:
-        span = bounds.bitwiseAND(bit(end(e) + 1) - bit(start(e)))
-        inner = span.bitwiseAND(bit(end(e)) - bit(start(e) + 1))
-        return F.when((F.bit_count(span) == 3) & (F.bit_count(inner) == 1), bounds.bitwiseXOR(inner)).otherwise(bounds)
-
-    merged = F.aggregate(edges, bit(F.length(unit) + 1) - 1, merge)
-    return F.element_at(F.transform(F.array(merged), lambda bounds: F.filter(
-        F.sequence(F.lit(0), F.length(unit)), lambda i: bounds.bitwiseAND(bit(i)) != 0)), 1)
+    units = pa.concat_arrays(edges.column("unit").chunks).dictionary_encode()
+    of, edge = units.indices.to_numpy(), edges.column("edge").to_numpy()
+    order = np.lexsort((edge, of))
+    of, edge = of[order], edge[order]
+    turn = np.arange(len(of)) - np.searchsorted(of, of)
+    start, end = edge >> _BITS & (1 << _BITS) - 1, edge & (1 << _BITS) - 1
+    bounds = (2 << pc.utf8_length(units.dictionary).to_numpy().astype(np.int64)) - 1
+    for now in np.split(np.argsort(turn, kind="stable"), np.bincount(turn).cumsum()[:-1]):
+        unit, a, b = of[now], start[now], end[now]
+        held = bounds[unit]
+        inner = held & ((1 << b) - (2 << a))
+        merges = (held >> a & held >> b & 1 == 1) & (inner != 0) & (inner & inner - 1 == 0)
+        bounds[unit] = held ^ np.where(merges, inner, 0)
+    unit, place = np.nonzero(np.unpackbits(bounds.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    places, ends = place.tolist(), np.bincount(unit, minlength=len(bounds)).cumsum().tolist()
+    for name, a, b in zip(units.dictionary.to_pylist(), [0, *ends], ends):
+        yield name, places[a:b]
 
 
 def long_path(unit: str, ranks: dict[str, int]) -> list[int]:
-    """``_path`` for a unit of any length; each edge takes the same time."""
+    """The same path for a unit of any length; each edge takes the same time."""
     longest, size = max(map(len, ranks), default=1), len(unit)
     edges = [(ranks[unit[a:b]], a, b) for a in range(size) for b in range(a + 2, min(a + longest, size) + 1) if unit[a:b] in ranks]
     after = list(range(1, size + 1)) + [size]  # the next boundary, 0 inside a piece
@@ -106,23 +116,22 @@ def long_path(unit: str, ranks: dict[str, int]) -> list[int]:
     return [i for i in range(size) if after[i]] + [size]
 
 
-def unit_paths(units: DataFrame, model: PieceModel) -> DataFrame:
-    """Boundaries ``path`` of the pieces of each ``unit`` and its bucket ``home``; units without a merge or over ``SHORT`` characters are left out.
+def unit_edges(units: DataFrame, model: PieceModel) -> DataFrame:
+    """Lattice of each ``unit`` with its bucket ``home``: a row for every substring that is a piece.
 
-    The lattice: every substring up to the longest piece's length that is a piece. The piece
-    table has the size of a vocabulary, so it is broadcast, and units stay in their buckets.
+    ``edge`` holds rank, start and end in one number. Units without a merge or over ``SHORT``
+    characters are left out. The piece table has the size of a vocabulary, so it is broadcast,
+    and units stay in their buckets.
     """
     spark = units.sparkSession
     table = F.broadcast(spark.createDataFrame(list(enumerate(model.ranked)), "rank long, piece string"))
     longest = max(map(len, model.ranked), default=1)
-    # Grouping by a number first spares comparing the units themselves.
-    spans = (units.where(F.length("unit").between(2, SHORT)).withColumn("place", F.monotonically_increasing_id())
+    spans = (units.where(F.length("unit").between(2, SHORT))
              .select("*", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("n"))
              .withColumn("piece", F.col("unit").substr(F.col("start") + 1, F.col("n"))))
     edge = F.col("rank") * (1 << 2 * _BITS) + F.col("start").cast("long") * (1 << _BITS) + F.col("start") + F.col("n")
-    return (spans.join(table, "piece").groupBy("place", "home", "unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-            .select("home", "unit", _path(F.col("unit"), F.col("edges")).alias("path")))
+    return spans.join(table, "piece").select("home", "unit", edge.alias("edge"))
 
 
 @F.arrow_udf(BinaryType())
@@ -131,10 +140,28 @@ def _compressed(texts: pa.Array) -> pa.Array:
 
 
 def _texts(rows: pa.Table):
-    """Marked texts of rows with a compressed ``body`` of ``size`` bytes."""
+    """Texts of rows with a compressed ``body`` of ``size`` bytes; marks in them count as spaces."""
     for size, body in zip(rows.column("size").to_pylist(), rows.column("body")):
         text = pa.decompress(body.as_buffer(), size, codec="zstd", asbytes=True).decode() if size else ""
-        yield SPACE + text.replace(" ", SPACE) if text else ""
+        yield text.replace(SPACE, " ")
+
+
+class _Cutter:
+    """Cuts texts into words, and words into units; words repeat, so only distinct ones are searched for units."""
+
+    def __init__(self, model: PieceModel):
+        self.pattern = re.compile(model.unit_pattern())
+        self.whole = self.pattern.pattern == WHOLE
+
+    def words(self, text: str) -> list[str]:
+        """Words without the space before each; further spaces stay with the word that they precede."""
+        if self.whole or not text:
+            return [text] if text else []
+        words = text.split(" ")
+        return _SPACED.findall(" " + text) if "" in words else words
+
+    def units(self, word: str) -> list[str]:
+        return self.pattern.findall(SPACE + word.replace(" ", SPACE))
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,7 +171,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     pieces; repeated rows come back as often as they occur; an empty table gives an empty
     result. Texts move once, compressed, into groups of about ``GROUP_BYTES`` by a hash of id
     and text. Each group sends its distinct units to buckets, where equal units of all
-    groups meet and are encoded once, and gets them back cut into pieces.
+    groups meet and are encoded once, and gets them back with their piece ids.
     Returns ``doc_id, piece_ids``.
     """
     checkpoint_root(docs.sparkSession)
@@ -158,89 +185,99 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     # Spark doesn't prune a map, so both uses of the packs share a single shuffle.
     packs = rows.groupBy("part").applyInArrow(_splitter(model, groups), "bucket int, pack map<int, string>").repartition(tasks, "bucket")
     units = packs.select(F.col("bucket").alias("home"), F.explode(F.split(F.element_at(F.map_values("pack"), 1), " ")).alias("unit")).distinct()
-    cut = (packs.groupBy("bucket").cogroup(unit_paths(units, model).groupBy("home"))
-           .applyInArrow(_unit_cutter(model), "of int, units string"))
-    return (rows.groupBy("part").cogroup(cut.groupBy("of"))
+    encoded = (packs.groupBy("bucket").cogroup(unit_edges(units, model).groupBy("home"))
+               .applyInArrow(_unit_encoder(model), "of int, units string, sizes binary, ids binary"))
+    return (rows.groupBy("part").cogroup(encoded.groupBy("of"))
             .applyInArrow(_assembler(model), StructType([
                 StructField("doc_id", docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType()))])))
 
 
 def _splitter(model: PieceModel, buckets: int):
     """Distinct units of a group of texts, by bucket; marked text has no spaces, so they separate units."""
-    pattern = re.compile(model.unit_pattern())
+    cutter = _Cutter(model)
 
     def split(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        units, packs = set(), defaultdict(list)
+        words, packs = set(), defaultdict(list)
         for text in _texts(rows):
-            units.update(pattern.findall(text))
-        for unit in sorted(units):
+            words.update(cutter.words(text))
+        for unit in set(chain.from_iterable(map(cutter.units, words))):
             packs[crc32(unit.encode()) % buckets].append(unit)
         found = [[(part[0].as_py(), " ".join(pack))] for pack in packs.values()]
         return pa.table({"bucket": pa.array(packs, pa.int32()), "pack": pa.array(found, pa.map_(pa.int32(), pa.string()))})
     return split
 
 
-class _Cuts(dict):
-    """Units with a space between their pieces; those over ``SHORT`` characters are cut when they are met."""
+class _Units(dict):
+    """Piece ids of units, as the bytes of 32-bit numbers.
+
+    Units over ``SHORT`` characters are cut when they are met; others without a path have no merge
+    and are made of characters.
+    """
 
     def __init__(self, model: PieceModel):
         super().__init__()
         self.ranked, self.ranks = model.ranked, None
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in model.ids.items()}
+        self.bytes = [np.int32(i).tobytes() for i in model.byte_ids]
 
-    def add(self, unit: str, path: list[int]) -> None:
-        self[unit] = " ".join([unit[a:b] for a, b in zip(path, path[1:])])
-
-    def find(self, unit: str) -> str | None:
-        if len(unit) > SHORT and unit not in self:
-            self.ranks = self.ranks or {piece: rank for rank, piece in enumerate(self.ranked)}
-            self.add(unit, long_path(unit, self.ranks))
-        return self.get(unit)
+    def piece(self, text: str) -> bytes:
+        return self.packed.get(text) or b"".join([self.bytes[b] for b in text.encode()])
 
+    def add(self, unit: str, path: list[int]) -> bytes:
+        self[unit] = ids = b"".join([self.piece(unit[a:b]) for a, b in zip(path, path[1:])])
+        return ids
 
-def _unit_cutter(model: PieceModel):
-    def cut_units(packs: pa.Table, paths: pa.Table) -> pa.Table:
-        """Send each group its units, cut, with two spaces between them; those without a merge are left out."""
-        cuts = _Cuts(model)
-        for batch in paths.select(["unit", "path"]).to_batches(max_chunksize=10_000):
-            for unit, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                cuts.add(unit, path)
-        of, units = [], []
+    def __missing__(self, unit: str) -> bytes:
+        if len(unit) <= SHORT:
+            return self.add(unit, range(len(unit) + 1))
+        self.ranks = self.ranks or {piece: rank for rank, piece in enumerate(self.ranked)}
+        return self.add(unit, long_path(unit, self.ranks))
+
+
+def _unit_encoder(model: PieceModel):
+    def encode_units(packs: pa.Table, edges: pa.Table) -> pa.Table:
+        """Send each group its units with their ids, joined, and the bytes that each unit has of them."""
+        known = _Units(model)
+        for unit, path in short_paths(edges) if len(edges) else ():
+            known.add(unit, path)
+        of, units, sizes, ids = [], [], [], []
         for pack in packs.column("pack"):
             for part, names in pack.as_py():
+                found = list(map(known.__getitem__, names.split(" ")))
                 of.append(part)
-                units.append("  ".join(filter(None, map(cuts.find, names.split(" ")))))
-        return pa.table({"of": pa.array(of, pa.int32()), "units": pa.array(units, pa.string())})
-    return cut_units
+                units.append(names)
+                sizes.append(np.fromiter(map(len, found), np.int32, len(found)).tobytes())
+                ids.append(b"".join(found))
+        return pa.table({"of": pa.array(of, pa.int32()), "units": pa.array(units, pa.string()),
+                         "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
+    return encode_units
 
 
-class _Units(dict):
-    """Piece ids of units, as the bytes of 32-bit numbers; a unit without a merge is made of characters."""
+class _Words(dict):
+    """Piece ids of words, put together from those of their units when a word is first met."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, cutter: _Cutter, encoded: pa.Table):
         super().__init__()
-        self.packed = {piece: np.int32(i).tobytes() for piece, i in model.ids.items()}
-        self.bytes = [np.int32(i).tobytes() for i in model.byte_ids]
-
-    def piece(self, text: str) -> bytes:
-        return self.packed.get(text) or b"".join(self.bytes[b] for b in text.encode())
-
-    def __missing__(self, unit: str) -> bytes:
-        self[unit] = found = b"".join(map(self.piece, unit))
+        self.cutter, self.units = cutter, {}
+        for names, sizes, ids in zip(*(encoded.column(c).to_pylist() for c in ("units", "sizes", "ids"))):
+            ends = np.frombuffer(sizes, np.int32).cumsum().tolist()
+            self.units.update(zip(names.split(" "), [ids[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def __missing__(self, word: str) -> bytes:
+        # Most words are a single unit.
+        self[word] = found = self.units.get(SPACE + word) or b"".join([self.units[unit] for unit in self.cutter.units(word)])
         return found
 
 
 def _assembler(model: PieceModel):
-    pattern = re.compile(model.unit_pattern())
+    cutter = _Cutter(model)
 
-    def assemble(rows: pa.Table, cut: pa.Table) -> pa.Table:
-        units = _Units(model)
-        for pack in cut.column("units"):
-            for unit in pack.as_py().split("  "):
-                units[unit.replace(" ", "")] = b"".join(map(units.piece, unit.split(" ")))
+    def assemble(rows: pa.Table, encoded: pa.Table) -> pa.Table:
+        words = _Words(cutter, encoded)
         done = []
         for at in range(0, len(rows), BATCH_DOCS):
             batch = rows.slice(at, BATCH_DOCS)
-            ids = [b"".join(map(units.__getitem__, pattern.findall(text))) for text in _texts(batch)]
+            ids = [b"".join(map(words.__getitem__, cutter.words(text))) for text in _texts(batch)]
             ends = np.cumsum([0, *map(len, ids)]) // 4
             done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
         return pa.table({"doc_id": rows.column("doc_id"), "piece_ids": pa.chunked_array(done, pa.list_(pa.int32()))})

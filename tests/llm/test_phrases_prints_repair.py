@@ -204,3 +204,15 @@ def test_long_units_in_documents(spark):
     texts = {1: "12-34." * 9000, 2: "a " + "=" * 61 + " b", 3: "今天天气很好" * 20, 4: "short 12-34.", 5: None}
     found = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), model).collect()
     assert {r.doc_id: list(r.piece_ids) for r in found} == {i: library.encode(t or "") for i, t in texts.items()}
+
+
+def test_lattices_of_many_units_fold_together(spark):
+    """Texts with odd spacing equal the library, and no unit's edges are gathered in a group of their own."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library = pieces.PieceModel.load(path), SentencePieceProcessor(model_file=path)
+    rnd = random.Random(3)
+    parts = ["The", "international", "Überraschung", "x,y", "12.5", "\n", "", "", "東京", "a▁b", "n" * 60, "re-" * 25]
+    texts = dict(enumerate([" ", "  ", "a ", " a", "a \n", *(" ".join(rnd.choices(parts, k=12)) for _ in range(60))]))
+    encoded = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), model)
+    assert {r.doc_id: list(r.piece_ids) for r in encoded.collect()} == {i: library.encode(t) for i, t in texts.items()}
+    assert "collect_list" not in encoded._jdf.queryExecution().toString()
