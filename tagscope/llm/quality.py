@@ -45,11 +45,15 @@ def statistics(text: bytes) -> np.ndarray:
     ])
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
-def document_statistics(texts: pa.Array) -> pa.Array:
-    """Column of ``statistics``; null counts as the empty text."""
-    rows = [statistics(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in texts.cast(pa.large_binary())]
-    return pa.array(rows, pa.list_(pa.float64()))
+# Not in Arrow: its batches of thousands of whole texts take hundreds of megabytes of each executor.
+@F.udf(ArrayType(DoubleType()), useArrow=False)
+def _statistics(text: bytes | None) -> list[float]:
+    return statistics(bytes(text or b"")).tolist()
+
+
+def document_statistics(text_col: str) -> Column:
+    """Column of ``statistics``; null counts as the empty text. A few texts at a time are in memory."""
+    return _statistics(F.col(text_col).cast("binary"))
 
 
 @dataclass
@@ -122,9 +126,10 @@ def fit(rows: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "d
 
 def quality_score(model: Discriminant, features: Column) -> Column:
     """Score of documents from 0 to 1 by their ``document_statistics``."""
-    @F.arrow_udf(DoubleType())
-    def score(column: pa.Array) -> pa.Array:
-        return pa.array(model.scores(column.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_STATISTICS)), pa.float64())
+    # Of the same kind as the statistics, so that both are computed in one pass over the texts.
+    @F.udf(DoubleType(), useArrow=False)
+    def score(row: list[float]) -> float:
+        return float(model.scores(np.array([row]))[0])
 
     return score(features)
 
