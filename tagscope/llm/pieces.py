@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -79,8 +79,8 @@ class PieceModel:
         return rf"(?s){SPACE}*(?:[{_LETTER}]+|[^{_LETTER}{SPACE}]+)|{SPACE}+"
 
 
-def short_paths(edges: pa.Table) -> Iterator[tuple[str, list[int]]]:
-    """Each ``unit`` of a lattice and its merged spans by place, for units up to ``SHORT`` characters.
+def short_paths(edges: pa.Table) -> Iterator[tuple[str, bytes]]:
+    """Each ``unit`` of a lattice and a byte for each of its characters, 1 where a piece ends, for units up to ``SHORT`` characters.
 
     An edge merges two neighbours if both of its ends and exactly one place between them are
     boundaries at its turn. All units take their turns together, each its best-ranked edge first.
@@ -98,10 +98,9 @@ def short_paths(edges: pa.Table) -> Iterator[tuple[str, list[int]]]:
         inner = held & ((1 << b) - (2 << a))
         merges = (held >> a & held >> b & 1 == 1) & (inner != 0) & (inner & inner - 1 == 0)
         bounds[unit] = held ^ np.where(merges, inner, 0)
-    unit, place = np.nonzero(np.unpackbits(bounds.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
-    places, ends = place.tolist(), np.bincount(unit, minlength=len(bounds)).cumsum().tolist()
-    for name, a, b in zip(units.dictionary.to_pylist(), [0, *ends], ends):
-        yield name, places[a:b]
+    ends = np.unpackbits((bounds >> 1).astype("<i8").view(np.uint8), bitorder="little").tobytes()
+    for i, name in enumerate(units.dictionary.to_pylist()):
+        yield name, ends[64 * i:64 * i + len(name)]
 
 
 def long_path(unit: str, ranks: dict[str, int]) -> list[int]:
@@ -164,6 +163,14 @@ class _Cutter:
         return self.pattern.findall(SPACE + word.replace(" ", SPACE))
 
 
+def _packs(units: Iterable[str], buckets: int) -> dict[int, list[str]]:
+    """Distinct units by bucket, always in the same order."""
+    packs = defaultdict(list)
+    for unit in sorted(set(units)):
+        packs[crc32(unit.encode()) % buckets].append(unit)
+    return packs
+
+
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every whole text, as the model's own library gives them without begin and end marks.
 
@@ -171,7 +178,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     pieces; repeated rows come back as often as they occur; an empty table gives an empty
     result. Texts move once, compressed, into groups of about ``GROUP_BYTES`` by a hash of id
     and text. Each group sends its distinct units to buckets, where equal units of all
-    groups meet and are encoded once, and gets them back with their piece ids.
+    groups meet and are encoded once. It gets back a bit for each character, which says
+    where pieces end; the units themselves it still has in its texts.
     Returns ``doc_id, piece_ids``.
     """
     checkpoint_root(docs.sparkSession)
@@ -186,9 +194,9 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     packs = rows.groupBy("part").applyInArrow(_splitter(model, groups), "bucket int, pack map<int, string>").repartition(tasks, "bucket")
     units = packs.select(F.col("bucket").alias("home"), F.explode(F.split(F.element_at(F.map_values("pack"), 1), " ")).alias("unit")).distinct()
     encoded = (packs.groupBy("bucket").cogroup(unit_edges(units, model).groupBy("home"))
-               .applyInArrow(_unit_encoder(model), "of int, units string, sizes binary, ids binary"))
+               .applyInArrow(_unit_encoder(model), "of int, bucket int, ends binary"))
     return (rows.groupBy("part").cogroup(encoded.groupBy("of"))
-            .applyInArrow(_assembler(model), StructType([
+            .applyInArrow(_assembler(model, groups), StructType([
                 StructField("doc_id", docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType()))])))
 
 
@@ -197,87 +205,90 @@ def _splitter(model: PieceModel, buckets: int):
     cutter = _Cutter(model)
 
     def split(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        words, packs = set(), defaultdict(list)
+        words = set()
         for text in _texts(rows):
             words.update(cutter.words(text))
-        for unit in set(chain.from_iterable(map(cutter.units, words))):
-            packs[crc32(unit.encode()) % buckets].append(unit)
+        packs = _packs(chain.from_iterable(map(cutter.units, words)), buckets)
         found = [[(part[0].as_py(), " ".join(pack))] for pack in packs.values()]
         return pa.table({"bucket": pa.array(packs, pa.int32()), "pack": pa.array(found, pa.map_(pa.int32(), pa.string()))})
     return split
 
 
-class _Units(dict):
-    """Piece ids of units, as the bytes of 32-bit numbers.
+class _Ends(dict):
+    """For each unit a byte for each of its characters, 1 where a piece ends.
 
-    Units over ``SHORT`` characters are cut when they are met; others without a path have no merge
-    and are made of characters.
+    Units over ``SHORT`` characters are cut when they are met; others that aren't known have no
+    merge and are made of characters.
     """
 
     def __init__(self, model: PieceModel):
         super().__init__()
         self.ranked, self.ranks = model.ranked, None
-        self.packed = {piece: np.int32(i).tobytes() for piece, i in model.ids.items()}
-        self.bytes = [np.int32(i).tobytes() for i in model.byte_ids]
-
-    def piece(self, text: str) -> bytes:
-        return self.packed.get(text) or b"".join([self.bytes[b] for b in text.encode()])
-
-    def add(self, unit: str, path: list[int]) -> bytes:
-        self[unit] = ids = b"".join([self.piece(unit[a:b]) for a, b in zip(path, path[1:])])
-        return ids
 
     def __missing__(self, unit: str) -> bytes:
-        if len(unit) <= SHORT:
-            return self.add(unit, range(len(unit) + 1))
-        self.ranks = self.ranks or {piece: rank for rank, piece in enumerate(self.ranked)}
-        return self.add(unit, long_path(unit, self.ranks))
+        ends = np.ones(len(unit), np.uint8)
+        if len(unit) > SHORT:
+            self.ranks = self.ranks or {piece: rank for rank, piece in enumerate(self.ranked)}
+            ends[:] = 0
+            ends[np.array(long_path(unit, self.ranks)[1:]) - 1] = 1
+        self[unit] = found = ends.tobytes()
+        return found
 
 
 def _unit_encoder(model: PieceModel):
     def encode_units(packs: pa.Table, edges: pa.Table) -> pa.Table:
-        """Send each group its units with their ids, joined, and the bytes that each unit has of them."""
-        known = _Units(model)
-        for unit, path in short_paths(edges) if len(edges) else ():
-            known.add(unit, path)
-        of, units, sizes, ids = [], [], [], []
+        """Send each group the ends of its units' pieces, a bit for each character, in the order of its pack."""
+        known = _Ends(model)
+        known.update(short_paths(edges) if len(edges) else ())
+        of, ends = [], []
         for pack in packs.column("pack"):
             for part, names in pack.as_py():
-                found = list(map(known.__getitem__, names.split(" ")))
                 of.append(part)
-                units.append(names)
-                sizes.append(np.fromiter(map(len, found), np.int32, len(found)).tobytes())
-                ids.append(b"".join(found))
-        return pa.table({"of": pa.array(of, pa.int32()), "units": pa.array(units, pa.string()),
-                         "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
+                ends.append(np.packbits(np.frombuffer(b"".join(map(known.__getitem__, names.split(" "))), np.uint8)).tobytes())
+        return pa.table({"of": pa.array(of, pa.int32()), "bucket": packs.column("bucket"), "ends": pa.array(ends, pa.binary())})
     return encode_units
 
 
-class _Words(dict):
-    """Piece ids of words, put together from those of their units when a word is first met."""
+class _Pieces(dict):
+    """Ids of pieces, as the bytes of 32-bit numbers; characters that are no piece are made of bytes."""
 
-    def __init__(self, cutter: _Cutter, encoded: pa.Table):
-        super().__init__()
-        self.cutter, self.units = cutter, {}
-        for names, sizes, ids in zip(*(encoded.column(c).to_pylist() for c in ("units", "sizes", "ids"))):
-            ends = np.frombuffer(sizes, np.int32).cumsum().tolist()
-            self.units.update(zip(names.split(" "), [ids[a:b] for a, b in zip([0, *ends], ends)]))
-
-    def __missing__(self, word: str) -> bytes:
-        # Most words are a single unit.
-        self[word] = found = self.units.get(SPACE + word) or b"".join([self.units[unit] for unit in self.cutter.units(word)])
+    def __init__(self, model: PieceModel):
+        super().__init__({piece: np.int32(i).tobytes() for piece, i in model.ids.items()})
+        self.bytes = [np.int32(i).tobytes() for i in model.byte_ids]
+
+    def __missing__(self, text: str) -> bytes:
+        self[text] = found = b"".join([self.bytes[b] for b in text.encode()])
         return found
 
 
-def _assembler(model: PieceModel):
+def _unit_ids(packs: dict[int, list[str]], encoded: pa.Table, pieces: _Pieces) -> dict[str, bytes]:
+    """Piece ids of all units of a group of texts, from the ends of their pieces."""
+    units, ends = [], []
+    for bucket, bits in zip(encoded.column("bucket").to_pylist(), encoded.column("ends").to_pylist()):
+        units += packs[bucket]
+        ends.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=sum(map(len, packs[bucket]))))
+    if not units:
+        return {}
+    text, places = "".join(units), np.flatnonzero(np.concatenate(ends)) + 1
+    last = np.searchsorted(places, np.cumsum(np.fromiter(map(len, units), np.int64, len(units))), "right").tolist()
+    places = places.tolist()
+    ids = [pieces[text[a:b]] for a, b in zip([0, *places], places)]
+    return {unit: b"".join(ids[a:b]) for unit, a, b in zip(units, [0, *last], last)}
+
+
+def _assembler(model: PieceModel, buckets: int):
     cutter = _Cutter(model)
 
     def assemble(rows: pa.Table, encoded: pa.Table) -> pa.Table:
-        words = _Words(cutter, encoded)
+        numbers = defaultdict()
+        numbers.default_factory = numbers.__len__  # words are numbered as they are met
+        texts = [np.fromiter(map(numbers.__getitem__, cutter.words(text)), np.int32) for text in _texts(rows)]
+        cut = list(map(cutter.units, numbers))
+        units = _unit_ids(_packs(chain.from_iterable(cut), buckets), encoded, _Pieces(model))
+        words = [b"".join([units[unit] for unit in found]) for found in cut]
         done = []
         for at in range(0, len(rows), BATCH_DOCS):
-            batch = rows.slice(at, BATCH_DOCS)
-            ids = [b"".join(map(words.__getitem__, cutter.words(text))) for text in _texts(batch)]
+            ids = [b"".join(map(words.__getitem__, text.tolist())) for text in texts[at:at + BATCH_DOCS]]
             ends = np.cumsum([0, *map(len, ids)]) // 4
             done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
         return pa.table({"doc_id": rows.column("doc_id"), "piece_ids": pa.chunked_array(done, pa.list_(pa.int32()))})

@@ -10,6 +10,8 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -216,3 +218,18 @@ def test_lattices_of_many_units_fold_together(spark):
     encoded = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), model)
     assert {r.doc_id: list(r.piece_ids) for r in encoded.collect()} == {i: library.encode(t) for i, t in texts.items()}
     assert "collect_list" not in encoded._jdf.queryExecution().toString()
+
+
+def test_units_come_back_as_bits():
+    """A group of texts gets a bit for each character of its units, and finds the library's ids with them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library = pieces.PieceModel.load(path), SentencePieceProcessor(model_file=path)
+    rnd = random.Random(5)
+    units = [pieces.SPACE + "".join(rnd.choice("0123456789.,-=/%東") for _ in range(rnd.randrange(61, 200))) for _ in range(50)]
+    packs = pieces._packs(units + units[:9], 7)
+    sent = pa.table({"bucket": pa.array(packs, pa.int32()), "pack": pa.array([[(4, " ".join(x))] for x in packs.values()], pa.map_(pa.int32(), pa.string()))})
+    back = pieces._unit_encoder(model)(sent, pa.table({"home": [], "unit": [], "edge": []}))
+    assert set(back.column("of").to_pylist()) == {4} and sum(map(len, back.column("ends").to_pylist())) <= sum(map(len, units)) / 8 + len(packs)
+    assert back.nbytes < sum(map(len, units)) / 2
+    found = pieces._unit_ids(packs, back, pieces._Pieces(model))
+    assert {unit: np.frombuffer(ids, np.int32).tolist() for unit, ids in found.items()} == {unit: library.encode(unit[1:]) for unit in units}
