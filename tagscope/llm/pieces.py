@@ -160,6 +160,8 @@ class _Cutter:
         return _SPACED.findall(" " + text) if "" in words else words
 
     def units(self, word: str) -> list[str]:
+        if word.isascii() and word.isalpha():  # a single unit under every pattern
+            return [SPACE + word]
         return self.pattern.findall(SPACE + word.replace(" ", SPACE))
 
 
