@@ -5,6 +5,7 @@ from __future__ import annotations
 from heapq import heapify, heapreplace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from .text import WORD
 BLOCK_WORDS = 16
 #: Documents in a shard, about; a source with more documents has several shards.
 SHARD_DOCS = 50_000
+# Columns of the plan: what is taken from each shard of a source.
+_PLAN = pa.schema({"source": pa.string(), "shard": pa.int32(), "shard_words": pa.int64(), "source_size": pa.int64(),
+                   "target": pa.float64(), "quota": pa.int64()})
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, cap: float) -> np.ndarray:
@@ -85,7 +89,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .withColumn("shard", F.pmod("order", "shards").cast("int")).drop("of", "shards"))
     parts = sized.groupBy("source", "shard").agg(F.sum("size").alias("words")).toPandas()
     quotas = _quotas(parts, weights, share, cap)
-    plan = spark.createDataFrame(quotas, "source string, shard int, shard_words long, source_size long, target double, quota long")
+    plan = spark.createDataFrame(pa.Table.from_pylist([dict(zip(_PLAN.names, row)) for row in quotas], _PLAN))
     before = (F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size")
                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size"))
     placed = sized.withColumn("before", before).alias("d").join(

@@ -123,7 +123,8 @@ def unit_edges(units: DataFrame, model: PieceModel) -> DataFrame:
     and units stay in their buckets.
     """
     spark = units.sparkSession
-    table = F.broadcast(spark.createDataFrame(list(enumerate(model.ranked)), "rank long, piece string"))
+    ranks = pa.table({"rank": pa.array(range(len(model.ranked)), pa.int64()), "piece": pa.array(model.ranked, pa.string())})
+    table = F.broadcast(spark.createDataFrame(ranks))
     longest = max(map(len, model.ranked), default=1)
     spans = (units.where(F.length("unit").between(2, SHORT))
              .select("*", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
@@ -133,9 +134,10 @@ def unit_edges(units: DataFrame, model: PieceModel) -> DataFrame:
     return spans.join(table, "piece").select("home", "unit", edge.alias("edge"))
 
 
-@F.arrow_udf(BinaryType())
-def _compressed(texts: pa.Array) -> pa.Array:
-    return pa.array([pa.compress(t.as_buffer(), codec="zstd", asbytes=True) for t in texts.cast(pa.large_binary())], pa.binary())
+# Not in Arrow: its batches of thousands of whole texts take hundreds of megabytes of each executor.
+@F.udf(BinaryType(), useArrow=False)
+def _compressed(text: bytes) -> bytes:
+    return pa.compress(bytes(text), codec="zstd", asbytes=True)
 
 
 def _texts(rows: pa.Table):
@@ -189,7 +191,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))
     rows = docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(groups)).cast("int").alias("part"), F.col(id_col).alias("doc_id"),
-                       F.octet_length(text).alias("size"), _compressed(text).alias("body")).repartition("part")
+                       F.octet_length(text).alias("size"), _compressed(text.cast("binary")).alias("body")).repartition("part")
     # A fixed number of partitions: packs are small, but their lattices aren't, so they mustn't be put together.
     tasks = max(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Spark doesn't prune a map, so both uses of the packs share a single shuffle.
@@ -265,17 +267,17 @@ class _Pieces(dict):
 
 def _unit_ids(packs: dict[int, list[str]], encoded: pa.Table, pieces: _Pieces) -> dict[str, bytes]:
     """Piece ids of all units of a group of texts, from the ends of their pieces."""
-    units, ends = [], []
-    for bucket, bits in zip(encoded.column("bucket").to_pylist(), encoded.column("ends").to_pylist()):
-        units += packs[bucket]
-        ends.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=sum(map(len, packs[bucket]))))
-    if not units:
-        return {}
-    text, places = "".join(units), np.flatnonzero(np.concatenate(ends)) + 1
-    last = np.searchsorted(places, np.cumsum(np.fromiter(map(len, units), np.int64, len(units))), "right").tolist()
-    places = places.tolist()
-    ids = [pieces[text[a:b]] for a, b in zip([0, *places], places)]
-    return {unit: b"".join(ids[a:b]) for unit, a, b in zip(units, [0, *last], last)}
+    found = {}
+    # A bucket at a time, so that only one has its places and pieces in lists.
+    for bucket, bits in zip(encoded.column("bucket").to_pylist(), encoded.column("ends")):
+        units = packs.pop(bucket)
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        places = np.flatnonzero(np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=sizes.sum())) + 1
+        last = np.searchsorted(places, np.cumsum(sizes), "right").tolist()
+        text, places = "".join(units), places.tolist()
+        ids = [pieces[text[a:b]] for a, b in zip([0, *places], places)]
+        found.update((unit, b"".join(ids[a:b])) for unit, a, b in zip(units, [0, *last], last))
+    return found
 
 
 def _assembler(model: PieceModel, buckets: int):

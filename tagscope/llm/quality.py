@@ -103,6 +103,7 @@ def train(labelled: DataFrame) -> Discriminant:
         size = N_STATISTICS + 1
         total = np.zeros((2, size, size))
         for batch in batches:
+            batch = batch.filter(batch.column("features").is_valid())
             x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, N_STATISTICS)
             x = np.hstack([np.ones((len(x), 1)), x])
             y = batch.column("label").to_numpy(zero_copy_only=False)
@@ -110,7 +111,8 @@ def train(labelled: DataFrame) -> Discriminant:
                 total[k] += x[y == k].T @ x[y == k]
         yield pa.RecordBatch.from_pydict({"at": np.arange(total.size), "total": total.ravel()})
 
-    rows = labelled.where("label in (0, 1) and features is not null").select("features", F.col("label").cast("int").alias("label"))
+    # Features without a value are left out by the tasks: as a condition here, they would be computed twice.
+    rows = labelled.where("label in (0, 1)").select("features", F.col("label").cast("int").alias("label"))
     total = np.zeros(2 * (N_STATISTICS + 1) ** 2)
     for row in rows.mapInArrow(partial, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).collect():
         total[row["at"]] = row["total"]
@@ -157,6 +159,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: st
     Null and empty texts are judged like any other, and repeated rows stay or go together.
     An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), document_statistics(text_col).alias("features"))
-    model = fit(rows, labels, learn_from, id_col, label_col)
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("doc_id"), document_statistics(text_col).alias("features")).where(learn_from)
+    # Written first, so that a task needs one Python worker at a time; workers keep their memory for later steps.
+    model = fit(rows.checkpoint(), labels, learn_from, id_col, label_col)
     return docs.where(quality_score(model, document_statistics(text_col)) >= threshold)

@@ -68,6 +68,16 @@ def test_linked_pages_share_decisions(spark):
     assert url_filter.judge_pages(pages.limit(0), rules, spark.createDataFrame([], "src string, dst string")).count() == 0
 
 
+def test_texts_are_measured_once_for_training(spark, monkeypatch):
+    """Learning from labelled rows takes one pass over their texts, and one worker for each task."""
+    plans, fit = [], quality.fit
+    monkeypatch.setattr(quality, "fit", lambda rows, *rest: plans.append(rows._jdf.queryExecution().toString()) or fit(rows, *rest))
+    docs = spark.createDataFrame([(i, "plain words " * i) for i in range(9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, quality int")
+    quality.keep_good(docs, labels, F.lit(True))
+    assert len(plans) == 1 and "EvalPython" not in plans[0]
+
+
 def test_whole_texts_are_judged_a_few_at_a_time(spark):
     """Texts don't gather in batches of thousands, and the rows that stay are those that score well."""
     rnd = random.Random(4)

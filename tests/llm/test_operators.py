@@ -167,6 +167,12 @@ def test_pieces_equal_the_library_and_decode(docs):
     assert pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_texts_are_packed_a_few_at_a_time(docs):
+    """Whole texts don't gather in batches of thousands on their way to their groups."""
+    model = pieces.PieceModel.load(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    assert "ArrowEvalPython" not in pieces.encode(docs, model)._jdf.queryExecution().toString()
+
+
 def test_token_counts_equal_the_library_and_fill_the_cache(spark, docs, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
