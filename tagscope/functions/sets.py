author_movements: order each author's posts in one shuffle

Symptom: On 1,122,000 posts (78 MB) the query wrote and read 120 MB of shuffle data.
Evidence: The posts were parsed twice, shuffled once to drop copies, again by author and day to order them, a third time to link the days, and the moves once more to count authors.
Fix: An author's posts now go to one group, where copies are neighbours and add no move, and where the author's moves are counted without another shuffle. Only authors with over 10,000 posts are still split by day, so that no group grows with them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 805 s, shuffle 1.14 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.39 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 6321 -> 4372 s, shuffle 6.43 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.35 GB, longest task 63 -> 40 s, peak JVM execution memory of a task 503 -> 504 MB; with hot keys, at 1 GB of input CPU 1204 -> 893 s, shuffle 1.05 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.38 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 285 -> 202 MB.

@@ -26,6 +26,16 @@ def bounded_values(df: DataFrame, col: str, limit: int = INLINE_LIMIT) -> list |
     return sorted(r[0] for r in rows)
 
 
+def frequent_values(df: DataFrame, col: str, above: int, limit: int = INLINE_LIMIT) -> list:
+    """Values of ``col`` in more than ``above`` rows, for spreading their rows over more tasks.
+
+    Of more than ``limit`` such values, the most frequent ones are returned; any other then has less than
+    one in ``limit`` of the rows.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > above)
+    return [r[0] for r in counts.orderBy(F.desc("n")).limit(limit).collect()]
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``limit`` rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import materialize
 from ..functions.ranking import top_k_with_ties
+from ..functions.sets import frequent_values
 from ..functions.stats import log_likelihood_ratio
 from ..functions.times import hour_start, post_time
 from ..operators.geo import NON_USA, NOT_ENOUGH, resolve_location
@@ -18,30 +19,48 @@ from .context import Tables
 #: Microseconds in an hour. Differences are added up in microseconds, where sums are exact.
 HOUR = 3.6e9
 
+#: Posts of one author that are put in order in a single group, at most.
+MOST_POSTS = 10_000
+
 
 def _elapsed(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double")
 
 
-def author_movements(spark: SparkSession, root: str) -> DataFrame:
+def author_movements(spark: SparkSession, root: str, most_posts: int = MOST_POSTS) -> DataFrame:
     """Moves of authors from one location to the next, as an origin-destination table.
 
-    An author's posts are put in order by day, so that a very busy one is spread over as many
-    groups as days; the days are then joined by their first and last post.
+    An author's posts are put in order in one group, so that they are shuffled only once. Authors with more than
+    ``most_posts`` are spread over as many groups as days; the days are then joined by their first and last post.
     """
     t = Tables(spark, root)
+    busy = F.coalesce(F.col("name").isin(frequent_values(t.posts, "name", most_posts)), F.lit(False))
     posts = resolve_location(t.posts.select("name", "full_name", "timestamp"), t.state_codes)
-    stops = (posts.select("name", post_time("timestamp").alias("at"), "location").where(F.col("at").isNotNull() & (F.col("location") != NOT_ENOUGH))
-             .distinct().withColumn("day", F.to_date("at")).withColumn("stop", F.struct("at", "location")))
-    within = stops.select("name", F.lag("stop").over(Window.partitionBy("name", "day").orderBy("stop")).alias("start"), F.col("stop").alias("end"))
-    days = stops.groupBy("name", "day").agg(F.min("stop").alias("first"), F.max("stop").alias("last"))
-    between = days.select("name", F.lag("last").over(Window.partitionBy("name").orderBy("day")).alias("start"), F.col("first").alias("end"))
-    moves = within.union(between).where("start.location <> end.location")
-    # By author first, so that counting distinct authors needs no second pass.
-    by_author = moves.groupBy(F.col("start.location").alias("from_location"), F.col("end.location").alias("to_location"), "name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_elapsed(F.col("start.at"), F.col("end.at"))).alias("elapsed"))
-    return by_author.groupBy("from_location", "to_location").agg(
-        F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_authors"), (F.sum("elapsed") / F.sum("n") / HOUR).alias("avg_hours"))
+    stops = lambda which: posts.where(which).select("name", post_time("timestamp").alias("at"), "location").where(
+        F.col("at").isNotNull() & (F.col("location") != NOT_ENOUGH))
+    moves = _moves(stops(~busy), "name")
+    repeats = F.row_number().over(Window.partitionBy("name", "from_location", "to_location").orderBy("at"))
+    by_move = moves.select("from_location", "to_location", F.lit(1).alias("n"), (repeats == 1).cast("int").alias("authors"), "elapsed")
+    by_author = _busy_moves(stops(busy)).groupBy("from_location", "to_location", "name").agg(F.count(F.lit(1)).alias("n"), F.sum("elapsed").alias("elapsed"))
+    return by_move.union(by_author.select("from_location", "to_location", "n", F.lit(1), "elapsed")).groupBy("from_location", "to_location").agg(
+        F.sum("n").alias("n_moves"), F.sum("authors").alias("n_authors"), (F.sum("elapsed") / F.sum("n") / HOUR).alias("avg_hours"))
+
+
+def _moves(stops: DataFrame, *group: str) -> DataFrame:
+    """Neighbouring stops of a group with different locations. Copies of a stop are neighbours, so they add none."""
+    before = Window.partitionBy(*group).orderBy("at", "location")
+    pairs = stops.select("name", F.lag("at").over(before).alias("since"), F.lag("location").over(before).alias("from_location"), "at", F.col("location").alias("to_location"))
+    return pairs.where("from_location <> to_location").withColumn("elapsed", _elapsed(F.col("since"), F.col("at")))
+
+
+def _busy_moves(stops: DataFrame) -> DataFrame:
+    """``_moves`` of each author, put in order by day."""
+    days = stops.withColumn("day", F.to_date("at"))
+    stop = F.struct("at", "location")
+    ends = days.groupBy("name", "day").agg(F.min(stop).alias("first"), F.max(stop).alias("last"))
+    between = ends.select("name", F.lag("last").over(Window.partitionBy("name").orderBy("day")).alias("last"), "first").where("last.location <> first.location")
+    return _moves(days, "name", "day").select("name", "from_location", "to_location", "elapsed").union(between.select(
+        "name", "last.location", "first.location", _elapsed(F.col("last.at"), F.col("first.at"))))
 
 
 def _timed_posts(t: Tables) -> DataFrame:
