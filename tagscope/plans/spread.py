local_events: shuffle mentions once and again only for busy hours

Symptom: On 1,122,000 posts (78 MB) the query wrote and read 103 MB of shuffle data.
Evidence: Every use of a tag was shuffled by author, then all hours twice to add up their authors, and all uses again to join the few hours of a burst.
Fix: Mentions are now shuffled by tag, state and hour, where an hour's authors are counted in place. Hours with too few people for a burst are summed up before they move, and their mentions take no part in the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 640 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 2790 -> 2663 s, shuffle 5.60 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 687 -> 648 s, shuffle 1.04 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -83,20 +83,26 @@ def trendsetting_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def local_events(spark: SparkSession, root: str, min_authors: int = 3, times_usual: int = 5) -> DataFrame:
-    """Runs of hours in which many times more people than usual use a tag in one state."""
+    """Runs of hours in which many times more people than usual use a tag in one state.
+
+    Mentions are shuffled by tag, state and hour, and each hour's authors counted there. Hours with fewer than
+    ``min_authors`` only add to the usual number, so they are one row of each group and their mentions aren't shuffled again.
+    """
     posts = _timed_posts(Tables(spark, root)).withColumn("hour", hour_start("at"))
     span = posts.agg((F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1).alias("hours")).scalar()
-    users = materialize(tag_occurrences(posts.where(~F.col("location").isin(NON_USA, NOT_ENOUGH)), "location", "hour", "name")
-                        .groupBy("hashtag", "location", "hour", "name").agg(F.count(F.lit(1)).alias("n")))
     group = ["hashtag", "location"]
-    hours = (users.groupBy(*group, "hour").agg(F.count(F.lit(1)).alias("authors"))
+    mentions = tag_occurrences(posts.where(~F.col("location").isin(NON_USA, NOT_ENOUGH)), "location", "hour", "name").repartition(*group, "hour")
+    mentions = materialize(mentions.withColumn("first", F.row_number().over(Window.partitionBy(*group, "hour", "name").orderBy("name")) == 1)
+                           .withColumn("authors", F.count_if("first").over(Window.partitionBy(*group, "hour"))))
+    many = F.col("authors") >= min_authors
+    hours = (mentions.where("first").groupBy(*group, F.when(many, F.col("hour")).alias("hour")).agg(F.count(F.lit(1)).alias("authors"))
              .withColumn("all", F.sum("authors").over(Window.partitionBy(*group))).withColumn("span", span)
-             .where((F.col("authors") >= min_authors) & (F.col("authors") * F.col("span") >= times_usual * F.col("all"))))
+             .where(F.col("hour").isNotNull() & (F.col("authors") * F.col("span") >= times_usual * F.col("all"))))
     # Consecutive hours are equally far ahead of their rank.
     ranked = F.row_number().over(Window.partitionBy(*group).orderBy("hour"))
     runs = hours.withColumn("run", F.timestamp_diff("HOUR", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("hour")) - ranked)
-    by_author = (users.join(runs.select(*group, "hour", "run", (F.col("all") / F.col("span")).alias("usual")), [*group, "hour"])
-                 .groupBy(*group, "run", "usual", "name").agg(F.min("hour").alias("start"), F.max("hour").alias("end"), F.sum("n").alias("n")))
+    by_author = (mentions.where(many).join(runs.select(*group, "hour", "run", (F.col("all") / F.col("span")).alias("usual")), [*group, "hour"])
+                 .groupBy(*group, "run", "usual", "name").agg(F.min("hour").alias("start"), F.max("hour").alias("end"), F.count(F.lit(1)).alias("n")))
     return by_author.groupBy(*group, "run", "usual").agg(
         F.min("start").alias("start_hour"), F.max("end").alias("end_hour"), F.count(F.lit(1)).alias("n_authors"),
         F.sum("n").alias("n_mentions")).select(*group, "start_hour", "end_hour", "n_authors", "n_mentions", "usual")
